@@ -110,3 +110,10 @@ MODEL_RANK_YOY_SQL = f"""WITH {REPORTING_WEEK_CTE}, {_names('online_weekly', 'wk
 SELECT n.category, n.model, n.overall_rank AS rank_now, p.overall_rank AS rank_prior,
        p.overall_rank - n.overall_rank AS rank_change
 FROM now_rank n JOIN prior_rank p ON p.category = n.category AND p.model = n.model"""
+
+# The reporting week's top-n online models of each tracked brand with units, share and price.
+TOP_MODEL_MEASURES_SQL = f"""WITH {REPORTING_WEEK_CTE}, {_groups('online_weekly')}
+SELECT wk.W AS week, r.category, r.brand, CAST(r.brand_rank AS BIGINT) AS brand_rank, r.model,
+       CAST(r.units AS BIGINT) AS units, r.model_share,
+       CASE WHEN r.model IS NOT NULL THEN r.avg_price END AS avg_price
+FROM ranked r, wk WHERE r.brand_rank <= r.top_n"""

@@ -34,3 +34,20 @@ def _key(row):
 
 def normalized(rows):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+
+
+def pinned(sql: str, week: str) -> str:
+    """``sql`` with its reporting week fixed to ``week`` instead of the latest label."""
+    from shelfshare.operators.weeks_sql import READABLE_LABELS_CTE, REPORTING_WEEK_CTE, prior_label
+
+    literal = "'" + week.replace("'", "''") + "'"
+    fixed = READABLE_LABELS_CTE + f",\nwk AS (SELECT {literal} AS W, {prior_label(literal)} AS P)\n"
+    assert REPORTING_WEEK_CTE in sql
+    return sql.replace(REPORTING_WEEK_CTE, fixed)
+
+
+def readable_weeks(data_dir: str) -> list[str]:
+    from shelfshare.operators.weeks_sql import READABLE_LABELS_CTE
+
+    _, rows = duck_rows(data_dir, f"WITH {READABLE_LABELS_CTE} SELECT week FROM readable")
+    return sorted(r[0] for r in rows)
