@@ -9,11 +9,15 @@ store supports it, ``replace``):
   publish twice stores every row twice.  A JDBC append is one transaction per
   writer partition, so by default the (small) mart is written by a single
   partition.
-* :class:`ParquetReportingTable` keeps the mart as Parquet files partitioned
-  by ``(date, category, line)``.  Appends add files; ``replace`` uses dynamic
-  partition overwrite, which swaps exactly the partitions present in the new
-  rows when the write job commits, so a rerun leaves one copy and a failed
-  run leaves the earlier rows in place.
+* :class:`ParquetReportingTable` keeps the mart as Parquet files, one folder
+  per reported week (``date``).  Appends add files.  ``replace`` swaps the
+  stored rows of every ``(date, category, line)`` present in the new rows:
+  the new rows and the stored rows of the same weeks that they do not replace
+  are checkpointed, then written with dynamic partition overwrite, which
+  swaps exactly those week folders when the write job commits.  A rerun
+  therefore leaves one copy, and a failed run leaves the earlier rows in
+  place.  One folder per week (not per category and line) keeps a history
+  backfill at a few hundred files instead of thousands of tiny ones.
 """
 
 from __future__ import annotations
@@ -23,7 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfshare.sources.schemas import MART_COLUMNS, MART_SCHEMA
 
-# Partition layout of the file-based reporting table: the replace key.
+# Folder layout of the file-based reporting table.
+PARTITION_KEY = "date"
+# A replace swaps every stored row that shares these values with a new row.
 REPLACE_KEY = ("date", "category", "line")
 
 
@@ -66,26 +72,34 @@ class JdbcReportingTable:
 
 
 class ParquetReportingTable:
-    """Reporting table stored as Parquet, partitioned by (date, category, line)."""
+    """Reporting table stored as Parquet, one folder per reported week."""
 
     def __init__(self, path: str) -> None:
         self.path = path
 
-    def _writer(self, rows: DataFrame):
-        # One task per (date, category, line) keeps one file per partition folder.
-        return _mart_rows(rows).repartition(*REPLACE_KEY).write.partitionBy(*REPLACE_KEY)
+    def _write(self, rows: DataFrame, mode: str) -> None:
+        # Clustering by week gives each week folder one file per write.
+        writer = rows.repartition(PARTITION_KEY).write.partitionBy(PARTITION_KEY).mode(mode)
+        if mode == "overwrite":
+            writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").parquet(self.path)
+        self._write(_mart_rows(rows), "append")
 
     def replace(self, rows: DataFrame) -> None:
         """Swap the stored rows of every (date, category, line) present in ``rows``."""
-        (
-            self._writer(rows)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path)
+        new = _mart_rows(rows)
+        spark = new.sparkSession
+        keys = new.select(*REPLACE_KEY).distinct()
+        kept = (
+            self.read(spark)
+            .join(keys.select(PARTITION_KEY).distinct(), PARTITION_KEY, "left_semi")
+            .join(keys, list(REPLACE_KEY), "left_anti")
         )
+        # Cut the lineage to the stored files before their folders are overwritten.
+        merged = new.unionByName(kept).checkpoint(eager=True)
+        self._write(merged, "overwrite")
 
     def read(self, spark: SparkSession) -> DataFrame:
         try:
