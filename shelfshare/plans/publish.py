@@ -44,9 +44,29 @@ def offline_model_rows(spark, offline, specs, periods, write_time=None) -> DataF
     return model_mart(spark, report, OFFLINE_MODEL_LINE, specs, write_time)
 
 
+def weekly_grain(sales: DataFrame, specs, periods: Periods) -> DataFrame:
+    """One feed summed to (week, category, brand, model[, ec]) over the labels the reports read.
+
+    Every mart report only sums volume and amount over coarser keys, and sums
+    of sums equal sums over rows, so the reports give the same results on
+    this grain as on the raw feed.  The grain is bounded by the label, brand,
+    model and platform vocabularies, not by the number of sales rows.
+    """
+    keys = ["week", "category", "brand", "model"] + (["ec"] if "ec" in sales.columns else [])
+    rows = periods.filter_labels(sales).where(F.col("category").isin(categories(specs)))
+    return rows.groupBy(*keys).agg(F.sum("volume").alias("volume"), F.sum("amount").alias("amount"))
+
+
 def mart_rows(spark: SparkSession, online: DataFrame, offline: DataFrame, specs, periods: Periods,
               write_time: int | None = None) -> DataFrame:
-    """Share rows plus online and store model rows for every spec and period."""
+    """Share rows plus online and store model rows for every spec and period.
+
+    Each feed is read once: its weekly grain is checkpointed to the shared
+    folder and all three reports run on that small table.
+    """
+    work_dir(spark)
+    online = weekly_grain(online, specs, periods).checkpoint(eager=True)
+    offline = weekly_grain(offline, specs, periods).checkpoint(eager=True)
     return (
         share_rows(spark, online, offline, specs, periods, write_time)
         .unionByName(online_model_rows(spark, online, specs, periods, write_time))

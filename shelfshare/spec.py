@@ -20,6 +20,8 @@ from shelfshare.sources.schemas import REPORT_SPECS_SCHEMA
 # Upper bounds that keep the broadcast configuration tables small.
 MAX_SPECS = 10_000
 MAX_NAMES_PER_SPEC = 1_000
+# Rows of the broadcast (category, brand) table: a few MB at most.
+MAX_TRACKED_BRANDS = 100_000
 
 
 @dataclass(frozen=True)
@@ -121,4 +123,6 @@ def tracked_brands(spark: SparkSession, specs) -> DataFrame:
     for s in check_specs(specs):
         for b in dict.fromkeys(s.brands):
             rows.append((s.category, b, list(s.platforms), int(s.top_n)))
+    if len(rows) > MAX_TRACKED_BRANDS:
+        raise ValueError(f"more than {MAX_TRACKED_BRANDS} tracked (category, brand) pairs")
     return F.broadcast(spark.createDataFrame(rows, _BRAND_FRAME_SCHEMA))
