@@ -155,6 +155,13 @@ def new_and_departed_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("category", "source", "brand", "status")
 
 
+def brand_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked brands' weighted price against their category's, online and in stores."""
+    online, specs, periods = _weekly(spark, data_dir)
+    out = brand_ops.brand_price_index(spark, online, offline_feed(spark, data_dir), specs, periods)
+    return out.drop("report_week")
+
+
 def brand_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     online, specs, periods = _weekly(spark, data_dir)
     out = brand_ops.brand_rank(online, offline_feed(spark, data_dir), specs, periods)
@@ -228,6 +235,12 @@ def top_models_all_brands(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_ops.top_models_all_brands(online, specs, periods).drop("report_week")
 
 
+def model_share_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked brands' top-n online models with their share now and a year earlier."""
+    online, specs, periods = _weekly(spark, data_dir)
+    return model_ops.model_share_yoy(spark, online, specs, periods).drop("report_week")
+
+
 def model_rank_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
     online, specs, periods = _weekly(spark, data_dir)
     return model_ops.model_rank_yoy(online, specs, periods).drop("report_week")

@@ -179,3 +179,28 @@ def model_rank_yoy(online: DataFrame, specs, periods: Periods) -> DataFrame:
     return joined.select(
         "report_week", "category", "model", F.col("overall_rank").alias("rank_now"), "rank_prior",
         (F.col("rank_prior") - F.col("overall_rank")).alias("rank_change"))
+
+
+def model_share_yoy(spark: SparkSession, sales: DataFrame, specs, periods: Periods) -> DataFrame:
+    """Each tracked brand's top-n models with their category share now and a year earlier.
+
+    The prior share is the same (brand, model) group's share of the whole
+    category in the prior-year week (a NULL model matches a NULL model); it
+    is NULL when the group did not sell then, and so is ``share_yoy``, the
+    difference of the two shares.  Returns ``report_week, category, brand, brand_rank,
+    model, model_share, prior_model_share, share_yoy``.
+    """
+    cats = categories(specs)
+    top = rank_within_brand(tracked_model_measures(spark, sales, specs, periods), max_top_n(specs))
+    priors = periods.priors()
+    prior = with_model_measures(model_groups(sales, priors, cats)).select(
+        F.col("report_week").alias("p_week"), F.col("category").alias("p_category"),
+        F.col("brand").alias("p_brand"), F.col("model").alias("p_model"),
+        F.col("model_share").alias("prior_model_share"))
+    top = top.join(periods.frame, "report_week")
+    cond = [F.col("prior_week") == F.col("p_week"), F.col("category") == F.col("p_category"),
+            F.col("brand") == F.col("p_brand"), F.col("model").eqNullSafe(F.col("p_model"))]
+    joined = top.join(prior, cond, "left")
+    return joined.select(
+        "report_week", "category", "brand", "brand_rank", "model", "model_share", "prior_model_share",
+        (F.col("model_share") - F.col("prior_model_share")).alias("share_yoy"))

@@ -117,3 +117,22 @@ SELECT wk.W AS week, r.category, r.brand, CAST(r.brand_rank AS BIGINT) AS brand_
        CAST(r.units AS BIGINT) AS units, r.model_share,
        CASE WHEN r.model IS NOT NULL THEN r.avg_price END AS avg_price
 FROM ranked r, wk WHERE r.brand_rank <= r.top_n"""
+
+# Tracked brands' top-n online models with their category share now and in the prior-year week.
+MODEL_SHARE_YOY_SQL = f"""WITH {REPORTING_WEEK_CTE}, {_groups('online_weekly')},
+prior_groups AS (
+  SELECT s.category, s.brand, s.model, sum(s.volume) AS units
+  FROM online_weekly s, wk WHERE s.week = wk.P AND s.category IN (SELECT category FROM report_specs)
+  GROUP BY s.category, s.brand, s.model
+),
+prior_total AS (SELECT category, sum(units) AS total FROM prior_groups GROUP BY category),
+prior_share AS (
+  SELECT g.category, g.brand, g.model,
+         CAST(g.units AS DOUBLE) / NULLIF(CAST(t.total AS DOUBLE), 0) AS prior_model_share
+  FROM prior_groups g JOIN prior_total t ON t.category = g.category
+)
+SELECT r.category, r.brand, CAST(r.brand_rank AS BIGINT) AS brand_rank, r.model, r.model_share,
+       p.prior_model_share, r.model_share - p.prior_model_share AS share_yoy
+FROM ranked r LEFT JOIN prior_share p
+  ON p.category = r.category AND p.brand = r.brand AND p.model IS NOT DISTINCT FROM r.model
+WHERE r.brand_rank <= r.top_n"""

@@ -25,6 +25,8 @@ CASES = {
     "combined_share_market_total": shares_sql.COMBINED_SHARE_MARKET_TOTAL_SQL,
     "yoy_change": shares_sql.YOY_CHANGE_SQL,
     "brand_rank": brands_sql.BRAND_RANK_SQL,
+    "brand_price_index": brands_sql.BRAND_PRICE_INDEX_SQL,
+    "model_share_yoy": models_sql.MODEL_SHARE_YOY_SQL,
     "new_and_departed_brands": brands_sql.NEW_AND_DEPARTED_BRANDS_SQL,
     "top_models": models_sql.TOP_MODELS_SQL,
     "top_models_offline": models_sql.TOP_MODELS_OFFLINE_SQL,
