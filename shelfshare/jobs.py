@@ -25,7 +25,7 @@ from shelfshare.sources import feeds
 from shelfshare.sources.sink import ParquetReportingTable
 from shelfshare.spec import read_specs
 
-# The week the pinned-rank report takes its market-wide rank from, as first written.
+# Default week the pinned-rank report takes its market-wide rank from; rank_week picks another.
 PINNED_RANK_WEEK = "27W19"
 # The last successful publish, for the restatement jobs.
 RESTATEMENT_CUTOFF = "2027-05-01 00:00:00"
