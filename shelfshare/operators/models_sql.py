@@ -6,7 +6,7 @@ descending, model ascending, NULLs last in both); shares and prices come
 from separate aggregates joined back.
 """
 
-from shelfshare.operators.weeks_sql import REPORTING_WEEK_CTE
+from shelfshare.operators.weeks_sql import READABLE_LABELS_CTE, REPORTING_WEEK_CTE
 
 _ORDER = "units DESC NULLS LAST, model ASC NULLS LAST"
 
@@ -136,3 +136,25 @@ SELECT r.category, r.brand, CAST(r.brand_rank AS BIGINT) AS brand_rank, r.model,
 FROM ranked r LEFT JOIN prior_share p
   ON p.category = r.category AND p.brand = r.brand AND p.model IS NOT DISTINCT FROM r.model
 WHERE r.brand_rank <= r.top_n"""
+
+# The top-n online models of each tracked brand for every readable week.
+MODEL_REPORT_HISTORY_SQL = f"""WITH {READABLE_LABELS_CTE},
+spec_brand AS (SELECT DISTINCT category, unnest(brands) AS brand, top_n FROM report_specs),
+groups AS (
+  SELECT s.week, s.category, s.brand, s.model, sum(s.volume) AS units, sum(s.amount) AS revenue
+  FROM online_weekly s
+  WHERE s.week IN (SELECT week FROM readable) AND s.category IN (SELECT category FROM report_specs)
+  GROUP BY s.week, s.category, s.brand, s.model
+),
+cat_total AS (SELECT week, category, sum(units) AS total FROM groups GROUP BY week, category),
+ranked AS (
+  SELECT g.week, g.category, g.brand, g.model, g.units, b.top_n,
+         CAST(g.units AS DOUBLE) / NULLIF(CAST(c.total AS DOUBLE), 0) AS model_share,
+         CAST(g.revenue AS DOUBLE) / NULLIF(CAST(g.units AS DOUBLE), 0) AS avg_price,
+         row_number() OVER (PARTITION BY g.week, g.category, g.brand ORDER BY {_ORDER}) AS brand_rank
+  FROM groups g JOIN spec_brand b ON b.category = g.category AND b.brand = g.brand
+  JOIN cat_total c ON c.week = g.week AND c.category = g.category
+)
+SELECT week, category, brand, CAST(brand_rank AS BIGINT) AS brand_rank, model, CAST(units AS BIGINT) AS units,
+       model_share, CASE WHEN model IS NOT NULL THEN avg_price END AS avg_price
+FROM ranked WHERE brand_rank <= top_n"""

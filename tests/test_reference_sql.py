@@ -16,6 +16,7 @@ CASES = {
     "quarantine_unreadable_weeks": weeks_sql.QUARANTINE_UNREADABLE_WEEKS_SQL,
     "week_label_audit": weeks_sql.WEEK_LABEL_AUDIT_SQL,
     "channel_report": shares_sql.CHANNEL_REPORT_SQL,
+    "share_history": shares_sql.SHARE_HISTORY_SQL,
     "platform_share": shares_sql.PLATFORM_SHARE_SQL,
     "other_platform_share": shares_sql.OTHER_PLATFORM_SHARE_SQL,
     "other_platform_share_current_total": shares_sql.OTHER_PLATFORM_SHARE_CURRENT_TOTAL_SQL,
@@ -39,6 +40,7 @@ CASES = {
     "online_model_report_pinned_rank": models_sql.ONLINE_MODEL_REPORT_PINNED_RANK_SQL,
     "offline_model_report": models_sql.OFFLINE_MODEL_REPORT_SQL,
     "top_models_all_brands": models_sql.TOP_MODELS_ALL_BRANDS_SQL,
+    "model_report_history": models_sql.MODEL_REPORT_HISTORY_SQL,
     "model_rank_yoy": models_sql.MODEL_RANK_YOY_SQL,
     "weekly_market_totals": quality_sql.WEEKLY_MARKET_TOTALS_SQL,
     "platform_weekly_totals": quality_sql.PLATFORM_WEEKLY_TOTALS_SQL,
