@@ -158,3 +158,37 @@ ranked AS (
 SELECT week, category, brand, CAST(brand_rank AS BIGINT) AS brand_rank, model, CAST(units AS BIGINT) AS units,
        model_share, CASE WHEN model IS NOT NULL THEN avg_price END AS avg_price
 FROM ranked WHERE brand_rank <= top_n"""
+
+
+def model_report_history_sql(table: str, with_rank: bool) -> str:
+    """Model report of every readable online week: the week, then the report's columns."""
+    rank_cte = f""",
+names AS (
+  SELECT week, category, model,
+         row_number() OVER (PARTITION BY week, category ORDER BY {_ORDER}) AS overall_rank
+  FROM (SELECT week, category, model, sum(units) AS units FROM groups GROUP BY week, category, model)
+)""" if with_rank else ""
+    rank_col = ", n.overall_rank" if with_rank else ""
+    rank_join = ("LEFT JOIN names n ON n.week = r.week AND n.category = r.category AND n.model = r.model"
+                 if with_rank else "")
+    return f"""WITH {READABLE_LABELS_CTE},
+spec_brand AS (SELECT DISTINCT category, unnest(brands) AS brand, top_n FROM report_specs),
+groups AS (
+  SELECT s.week, s.category, s.brand, s.model, sum(s.volume) AS units, sum(s.amount) AS revenue
+  FROM {table} s
+  WHERE s.week IN (SELECT week FROM readable) AND s.category IN (SELECT category FROM report_specs)
+  GROUP BY s.week, s.category, s.brand, s.model
+),
+cat_total AS (SELECT week, category, sum(units) AS total FROM groups GROUP BY week, category),
+ranked AS (
+  SELECT g.week, g.category, g.brand, g.model, b.top_n,
+         CAST(g.units AS DOUBLE) / NULLIF(CAST(c.total AS DOUBLE), 0) AS model_share,
+         CAST(g.revenue AS DOUBLE) / NULLIF(CAST(g.units AS DOUBLE), 0) AS avg_price,
+         row_number() OVER (PARTITION BY g.week, g.category, g.brand ORDER BY {_ORDER}) AS brand_rank
+  FROM groups g JOIN spec_brand b ON b.category = g.category AND b.brand = g.brand
+  JOIN cat_total c ON c.week = g.week AND c.category = g.category
+){rank_cte}
+SELECT r.week, r.brand_rank, r.category, r.brand, r.model, r.model_share,
+       CASE WHEN r.model IS NOT NULL THEN r.avg_price END AS avg_price{rank_col}
+FROM ranked r {rank_join}
+WHERE r.brand_rank <= r.top_n"""

@@ -55,6 +55,8 @@ CASES = {
     "publish_week": mart_sql.PUBLISH_WEEK_SQL,
     "publish_week_rerun": mart_sql.PUBLISH_WEEK_RERUN_SQL,
     "publish_week_replace": mart_sql.PUBLISH_WEEK_SQL,
+    "publish_history_backfill": mart_sql.PUBLISH_HISTORY_SQL,
+    "republish_stale_weeks": mart_sql.REPUBLISH_STALE_WEEKS_SQL,
 }
 
 
