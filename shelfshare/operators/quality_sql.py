@@ -123,3 +123,30 @@ SELECT 'offline', c.column_name, (SELECT count(*) FROM f),
 FROM (VALUES ('batch_id'), ('week'), ('category'), ('brand'), ('model'), ('region'),
              ('volume'), ('amount'), ('loaded_at')) c(column_name)
 """
+
+# Batches whose row multiset (all columns but batch_id and loaded_at) repeats an earlier batch's.
+_ROW_ORDER = ", ".join(f"{c} NULLS LAST" for c in
+                       ("week", "category", "brand", "model", "ec", "region", "volume", "amount"))
+REDELIVERED_FILES_SQL = f"""
+WITH rows AS (
+  SELECT 'online' AS source, batch_id, loaded_at, week, category, brand, model, ec, region, volume, amount
+  FROM online_weekly WHERE batch_id IS NOT NULL
+  UNION ALL
+  SELECT 'offline', batch_id, loaded_at, week, category, brand, model, NULL, region, volume, amount
+  FROM offline_weekly WHERE batch_id IS NOT NULL
+),
+content AS (
+  SELECT source, batch_id, min(loaded_at) AS first_load, count(*) AS rows,
+         list(struct_pack(week, category, brand, model, ec, region, volume, amount) ORDER BY {_ROW_ORDER}) AS c
+  FROM rows GROUP BY source, batch_id
+),
+sets AS (
+  SELECT source, batch_id, rows,
+         first_value(batch_id) OVER (PARTITION BY source, c ORDER BY first_load NULLS LAST, batch_id)
+           AS original_batch_id,
+         count(*) OVER (PARTITION BY source, c) AS members
+  FROM content
+)
+SELECT source, batch_id, original_batch_id, CAST(rows AS BIGINT) AS rows
+FROM sets WHERE members > 1 AND batch_id <> original_batch_id
+"""

@@ -48,6 +48,7 @@ CASES = {
     "repeated_row_report": quality_sql.REPEATED_ROW_REPORT_SQL,
     "batch_reconciliation": quality_sql.BATCH_RECONCILIATION_SQL,
     "week_load_timeline": quality_sql.WEEK_LOAD_TIMELINE_SQL,
+    "redelivered_files": quality_sql.REDELIVERED_FILES_SQL,
     "weeks_to_republish": quality_sql.WEEKS_TO_REPUBLISH_SQL,
     "input_profile": quality_sql.INPUT_PROFILE_SQL,
     "share_mart": mart_sql.SHARE_MART_SQL,
