@@ -104,6 +104,24 @@ def rank_model_names(groups: DataFrame) -> DataFrame:
     return names.withColumn("overall_rank", F.row_number().over(by_category).cast("bigint"))
 
 
+def with_overall_rank(groups: DataFrame) -> DataFrame:
+    """Attach each group's market-wide ``overall_rank`` without leaving the model groups.
+
+    A name's units are a window sum over its groups; ``dense_rank`` over the
+    category then gives every group of a name the same rank and the names
+    consecutive ranks, exactly as ranking the pooled names would.  All
+    windows here and in :func:`with_model_measures` share the
+    ``(report_week, category)`` clustering, so this adds no shuffle and no
+    second scan of the feed.
+    """
+    name_units = F.sum("units").over(Window.partitionBy("report_week", "category", "model"))
+    by_category = Window.partitionBy("report_week", "category").orderBy(
+        *_rank_order("_name_units"))
+    return (groups.withColumn("_name_units", name_units)
+            .withColumn("overall_rank", F.dense_rank().over(by_category).cast("bigint"))
+            .drop("_name_units"))
+
+
 def overall_model_rank(sales: DataFrame, periods: Periods, category_names: list[str] | None) -> DataFrame:
     """Rank of every model name in its category, pooling all brands.
 
@@ -126,26 +144,26 @@ def online_model_report(spark: SparkSession, online: DataFrame, specs, periods:
     """Top-n online models per tracked brand with share, price and market-wide rank.
 
     ``rank_periods`` takes the market-wide rank from another week (one
-    period); by default it comes from each reporting week itself, and the
-    ranking reuses the report's own model aggregate.  Returns
+    period), ranked separately and joined by name; by default it comes from
+    each reporting week itself, as windows over the report's own model
+    aggregate.  Returns
     ``report_week, brand_rank, category, brand, model, model_share,
     avg_price, overall_rank``.
     """
     groups = model_groups(online, periods, categories(specs))
-    rows = _report_rows(spark, online, specs, periods, groups)
+    cols = ("report_week", "brand_rank", "category", "brand", "model", "model_share", "avg_price",
+            "overall_rank")
     if rank_periods is None:
-        ranks = rank_model_names(groups)
-        cond = [F.col("report_week") == F.col("r_week")]
-    else:
-        ranks = overall_model_rank(online, rank_periods, categories(specs))
-        cond = []
-    ranks = ranks.select(F.col("report_week").alias("r_week"), F.col("category").alias("r_category"),
-                         F.col("model").alias("r_model"), "overall_rank")
+        rows = _report_rows(spark, online, specs, periods, with_overall_rank(groups))
+        # A NULL model holds a place in the ranking but gets no rank of its own.
+        return rows.withColumn(
+            "overall_rank", F.when(F.col("model").isNotNull(), F.col("overall_rank"))).select(*cols)
+    rows = _report_rows(spark, online, specs, periods, groups)
+    ranks = overall_model_rank(online, rank_periods, categories(specs)).select(
+        F.col("category").alias("r_category"), F.col("model").alias("r_model"), "overall_rank")
     # Equality never matches a NULL model, so it keeps a NULL overall_rank.
-    cond += [F.col("category") == F.col("r_category"), F.col("model") == F.col("r_model")]
-    joined = rows.join(ranks, cond, "left")
-    return joined.select("report_week", "brand_rank", "category", "brand", "model",
-                         "model_share", "avg_price", "overall_rank")
+    cond = [F.col("category") == F.col("r_category"), F.col("model") == F.col("r_model")]
+    return rows.join(ranks, cond, "left").select(*cols)
 
 
 def offline_model_report(spark: SparkSession, offline: DataFrame, specs, periods: Periods) -> DataFrame:
