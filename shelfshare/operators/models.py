@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfshare.operators.weeks import Periods
+from shelfshare.operators.weeks import CURRENT, Periods
 from shelfshare.spec import categories, max_top_n, tracked_brands
 
 
@@ -185,18 +185,26 @@ def top_models_all_brands(sales: DataFrame, specs, periods: Periods) -> DataFram
 
 
 def model_rank_yoy(online: DataFrame, specs, periods: Periods) -> DataFrame:
-    """Market-wide rank of each model name now and in the prior-year week."""
-    cats = categories(specs)
-    now = overall_model_rank(online, periods, cats)
-    prior_periods = periods.priors()
-    prior = overall_model_rank(online, prior_periods, cats).select(
-        F.col("report_week").alias("prior_week"), "category", "model",
-        F.col("overall_rank").alias("rank_prior"))
-    now = now.join(periods.frame, "report_week").where(F.col("model").isNotNull())
-    joined = now.join(prior, ["prior_week", "category", "model"])
-    return joined.select(
-        "report_week", "category", "model", F.col("overall_rank").alias("rank_now"), "rank_prior",
-        (F.col("rank_prior") - F.col("overall_rank")).alias("rank_change"))
+    """Market-wide rank of each model name now and in the prior-year week.
+
+    Both weeks are aggregated in one pass over the feed and ranked per week;
+    one more aggregation pairs a name's two ranks, keeping names ranked in
+    both weeks.  A NULL name holds its place in each ranking but is not
+    reported.
+    """
+    sales = periods.filter_labels(online).where(F.col("category").isin(categories(specs)))
+    names = (sales.groupBy("week", "category", "model").agg(F.sum("volume").alias("units"))
+             .join(periods.roles(), F.col("week") == F.col("label")))
+    by_week = Window.partitionBy("report_week", "role", "category").orderBy(*_rank_order())
+    ranked = names.withColumn("overall_rank", F.row_number().over(by_week).cast("bigint"))
+    now = F.col("role") == CURRENT
+    paired = (ranked.where(F.col("model").isNotNull())
+              .groupBy("report_week", "category", "model")
+              .agg(F.max(F.when(now, F.col("overall_rank"))).alias("rank_now"),
+                   F.max(F.when(~now, F.col("overall_rank"))).alias("rank_prior"))
+              .where(F.col("rank_now").isNotNull() & F.col("rank_prior").isNotNull()))
+    return paired.select("report_week", "category", "model", "rank_now", "rank_prior",
+                         (F.col("rank_prior") - F.col("rank_now")).alias("rank_change"))
 
 
 def model_share_yoy(spark: SparkSession, sales: DataFrame, specs, periods: Periods) -> DataFrame:
