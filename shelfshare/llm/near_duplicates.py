@@ -9,9 +9,10 @@ similarity closely.  Pairs whose bitmaps differ too much for the threshold are
 dropped; the others are compared on their full shingle sets.
 
 Documents with equal sets are joined first and compared as one.  Within a band
-no list of all pairs is made: every member is compared with the first one, and
-only what is then still outside the first one's component is compared further,
-a few members at a time, until nothing is left to compare.
+no list of all pairs is made: every member is compared with the first one.
+What is then still outside the first one's component is compared further, but
+only with members whose sizes allow it: a document's shingles that no other
+candidate has bound how similar it can be to any of them.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfshare.llm.components import components
@@ -34,8 +35,6 @@ SKETCH_WORDS = 4  # of 64 bits each
 BAND_ROWS = 4
 # Chance that a pair just at the threshold shares no band, or that its sketches differ too much.
 MISS = 1e-6
-# Members of one band compared with all others in one step.
-STEP_MEMBERS = 16
 
 _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, SAMPLES, 1)
 _FLIP, _FACTOR = _seeds[0], _seeds[1] | np.uint32(1)
@@ -125,6 +124,53 @@ def _similar(shingle_size: int, similarity: Fraction):
     return run
 
 
+def _shingles_alone(texts: DataFrame, nodes: DataFrame, shingle_size: int) -> DataFrame:
+    """How many shingles of each of ``nodes`` no other of them has: (node, n_shingles, n_alone)."""
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words(batch.column("text"), lower=True)
+            runs, at = shingles(words.hashes(), words.first, shingle_size)
+            sets = [np.unique(runs[a:b]) for a, b in zip(at, at[1:])]
+            sizes = np.array([len(x) for x in sets])
+            row = np.repeat(np.arange(len(sets)), sizes)
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array(sizes[row]),
+                                   pa.array(np.concatenate(sets).view(np.int64))], ["node", "n_shingles", "shingle"])
+
+    spread = texts.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
+        explode, "node long, n_shingles long, shingle long")
+    once = spread.groupBy("shingle").agg(
+        F.count(F.lit(1)).alias("n"), F.min("node").alias("node"), F.min("n_shingles").alias("n_shingles")).where("n = 1")
+    return once.groupBy("node", "n_shingles").agg(F.count(F.lit(1)).alias("n_alone"))
+
+
+def _possible_pairs(own: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of one band, of different components, that their set sizes allow to be similar.
+
+    Two sets share at most what the smaller ``common`` (shingles that others have too) allows.  For a member
+    outside, that leaves a range of sizes its partner can have, often none; partners are looked up by size class,
+    so a large band of documents that differ by edits of their own forms no pairs.
+    """
+    slack = 1e-9
+
+    def size_class(size):
+        return F.floor(F.log(size) / math.log(1.05))
+
+    least = F.col("n_shingles") * similarity
+    most = F.col("common") * (1 + 1 / similarity) - F.col("n_shingles")
+    open_ones = own.where("outside").where(most + slack >= F.greatest(least, F.lit(1.0))).select(
+        "band", F.col("node").alias("one"), F.col("n_shingles").alias("one_size"), F.col("common").alias("one_common"),
+        F.col("component").alias("one_component"),
+        F.explode(F.sequence(size_class(F.greatest(least, F.lit(1.0))), size_class(most + slack))).alias("size_class"))
+    others = own.withColumn("size_class", size_class(F.col("n_shingles")))
+    shared = F.least("common", "one_common")
+    return (
+        open_ones.join(others, ["band", "size_class"])
+        .where((F.col("component") != F.col("one_component"))
+               & (shared * (1 + similarity) + slack >= (F.col("n_shingles") + F.col("one_size")) * similarity))
+        .select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")).distinct()
+    )
+
+
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Each document's component under "shares at least ``similarity`` of the word shingles".
 
@@ -149,7 +195,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     nodes = full.groupBy("set_key", "n_shingles").agg(
         F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     nodes = saved(nodes, "nodes")
-    spread = nodes.select("node", F.explode("bands").alias("band"))
+    spread = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = spread.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
     members = saved(spread.join(shared.select("band", "lead"), "band").distinct(), "members")
     alike = members.select("node").distinct()
@@ -180,36 +226,22 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
                   "pairs")
     links = saved(linked(tried).unionByName(repeated), "similar")
     found = components(links)
-    done = None  # per band, the last member that was compared with all others
-    while True:
-        # What is outside the component of its band's first member has more to be compared with.
-        own = members.join(found, "node", "left").select(
-            "band", "node", "lead", F.coalesce("component", "node").alias("component"))
-        lead = found.select(F.col("node").alias("lead"), F.col("component").alias("lead_component"))
-        outside = own.join(lead, "lead", "left").where(
-            F.col("component") != F.coalesce("lead_component", "lead")).select("band", "node", "component")
-        if done is not None:
-            outside = outside.join(done, "band", "left").where("after IS NULL OR node > after").drop("after")
-        in_turn = Window.partitionBy("band").orderBy("node")
-        chosen = saved(outside.withColumn("turn", F.row_number().over(in_turn)).where(F.col("turn") <= STEP_MEMBERS),
-                       "chosen")
-        if chosen.isEmpty():
-            break
-        others = own.select("band", F.col("node").alias("other"), F.col("component").alias("other_component"))
-        pairs = (
-            chosen.join(others, "band").where("component != other_component")
-            .select(F.least("node", "other").alias("a"), F.greatest("node", "other").alias("b")).distinct()
-            .join(tried, ["a", "b"], "left_anti")
-        )
-        pairs = saved(pairs, "pairs")
-        more = saved(linked(pairs), "similar")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            found = components(links)
-        tried = tried.unionByName(pairs)
-        now = chosen.groupBy("band").agg(F.max("node").alias("after"))
-        done = saved(now if done is None else now.unionByName(done).groupBy("band").agg(F.max("after").alias("after")),
-                     "done")
+
+    # A member outside its first one's component may still be similar to others of its band.
+    own = members.join(found, "node", "left").select(
+        "band", "node", "n_shingles", "lead", F.coalesce("component", "node").alias("component"))
+    lead = found.select(F.col("node").alias("lead"), F.col("component").alias("lead_component"))
+    own = saved(own.join(lead, "lead", "left").withColumn(
+        "outside", F.col("component") != F.coalesce("lead_component", "lead")), "placed-members")
+    open_bands = own.where("outside").select("band").distinct()
+    own = own.join(open_bands, "band", "left_semi")
+    alone = _shingles_alone(texts, own.select("node").distinct(), shingle_size)
+    own = own.join(alone, ["node", "n_shingles"], "left").withColumn(
+        "common", F.col("n_shingles") - F.coalesce("n_alone", F.lit(0)))
+    pairs = _possible_pairs(own, float(exact)).join(tried, ["a", "b"], "left_anti")
+    more = saved(linked(saved(pairs, "pairs")), "similar")
+    if not more.isEmpty():
+        found = components(links.unionByName(more))
 
     placed = same.join(found, "node", "left").select(
         "doc_id", F.coalesce("component", "node").alias("component_id")).distinct()
