@@ -15,6 +15,7 @@ from shelfshare.llm.line_dedup import drop_shared_lines
 from shelfshare.llm.near_duplicates import near_duplicates
 from shelfshare.llm.ngram_scores import ngram_scores
 from shelfshare.llm.packing import packed_documents
+from shelfshare.llm.passage_dedup import drop_repeated_passages
 from shelfshare.llm.secret_scan import scan_secrets
 from shelfshare.llm.token_files import token_files
 
@@ -57,6 +58,11 @@ def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_text_digest(drop_shared_lines(read_documents(spark, data_dir)))
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without passages of 20 words or more that occurred before."""
+    return with_text_digest(drop_repeated_passages(read_documents(spark, data_dir)))
+
+
 def corpus_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's likelihood under an n-gram model of all documents."""
     return ngram_scores(read_documents(spark, data_dir))
