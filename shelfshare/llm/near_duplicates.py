@@ -11,8 +11,9 @@ dropped; the others are compared on their full shingle sets.
 Documents with equal sets are joined first and compared as one.  Within a band
 no list of all pairs is made: every member is compared with the first one.
 What is then still outside the first one's component is compared further, but
-only with members whose sizes allow it: a document's shingles that no other
-candidate has bound how similar it can be to any of them.
+only with members that share one of its rarest shingles, or whose sizes allow
+a match without any.  Both finds every similar pair, and neither makes pairs of
+documents that have only a large group's common text between them.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.llm.components import components
@@ -35,6 +36,10 @@ SKETCH_WORDS = 4  # of 64 bits each
 BAND_ROWS = 4
 # Chance that a pair just at the threshold shares no band, or that its sketches differ too much.
 MISS = 1e-6
+# A shingle is rare if so many of the compared documents have it at most.
+RARE_NODES = 8
+# For rounding in bounds, always to the side of one more comparison.
+SLACK = 1e-9
 
 _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)).astype(np.uint32).reshape(2, SAMPLES, 1)
 _FLIP, _FACTOR = _seeds[0], _seeds[1] | np.uint32(1)
@@ -124,8 +129,8 @@ def _similar(shingle_size: int, similarity: Fraction):
     return run
 
 
-def _shingles_alone(texts: DataFrame, nodes: DataFrame, shingle_size: int) -> DataFrame:
-    """How many shingles of each of ``nodes`` no other of them has: (node, n_shingles, n_alone)."""
+def _rare_shingles(texts: DataFrame, nodes: DataFrame, shingle_size: int) -> DataFrame:
+    """The shingles of ``nodes`` that at most ``RARE_NODES`` of them have: (node, n_shingles, shingle, n_nodes)."""
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch.column("text"), lower=True)
@@ -138,35 +143,49 @@ def _shingles_alone(texts: DataFrame, nodes: DataFrame, shingle_size: int) -> Da
 
     spread = texts.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
         explode, "node long, n_shingles long, shingle long")
-    once = spread.groupBy("shingle").agg(
-        F.count(F.lit(1)).alias("n"), F.min("node").alias("node"), F.min("n_shingles").alias("n_shingles")).where("n = 1")
-    return once.groupBy("node", "n_shingles").agg(F.count(F.lit(1)).alias("n_alone"))
+    rare = spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_nodes")).where(F.col("n_nodes") <= RARE_NODES)
+    return spread.join(rare, "shingle").select("node", "n_shingles", "shingle", "n_nodes")
+
+
+def _pairs_by_rare_shingle(rare: DataFrame, placed: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of different components that share one of the rarest shingles of a member outside.
+
+    A partner has at least ``similarity`` of a document's shingles, so it has one of any larger rest.
+    """
+    first = Window.partitionBy("node", "n_shingles").orderBy("n_nodes", "shingle")
+    outside = placed.where("outside").select(F.col("node"), F.col("component").alias("one_component"))
+    ones = (
+        rare.join(outside, "node").withColumn("turn", F.row_number().over(first))
+        .where((F.col("turn") <= F.col("n_shingles") * (1 - similarity) + 1 + SLACK) & (F.col("n_nodes") > 1))
+        .select(F.col("node").alias("one"), "one_component", "shingle")
+    )
+    others = rare.where("n_nodes > 1").join(placed.select("node", "component"), "node").select("node", "component", "shingle")
+    return ones.join(others, "shingle").where("component != one_component").select(
+        F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")).distinct()
 
 
 def _possible_pairs(own: DataFrame, similarity: float) -> DataFrame:
     """Pairs (a, b) of one band, of different components, that their set sizes allow to be similar.
 
-    Two sets share at most what the smaller ``common`` (shingles that others have too) allows.  For a member
-    outside, that leaves a range of sizes its partner can have, often none; partners are looked up by size class,
-    so a large band of documents that differ by edits of their own forms no pairs.
+    This is about pairs that share no rare shingle, so two sets share at most the smaller ``common`` (shingles that
+    are not rare).  For a member outside, that leaves a range of sizes its partner can have, often none; partners
+    are looked up by size class, so a large band of documents that differ by edits of their own forms no pairs.
     """
-    slack = 1e-9
-
     def size_class(size):
         return F.floor(F.log(size) / math.log(1.05))
 
     least = F.col("n_shingles") * similarity
     most = F.col("common") * (1 + 1 / similarity) - F.col("n_shingles")
-    open_ones = own.where("outside").where(most + slack >= F.greatest(least, F.lit(1.0))).select(
+    open_ones = own.where("outside").where(most + SLACK >= F.greatest(least, F.lit(1.0))).select(
         "band", F.col("node").alias("one"), F.col("n_shingles").alias("one_size"), F.col("common").alias("one_common"),
         F.col("component").alias("one_component"),
-        F.explode(F.sequence(size_class(F.greatest(least, F.lit(1.0))), size_class(most + slack))).alias("size_class"))
+        F.explode(F.sequence(size_class(F.greatest(least, F.lit(1.0))), size_class(most + SLACK))).alias("size_class"))
     others = own.withColumn("size_class", size_class(F.col("n_shingles")))
     shared = F.least("common", "one_common")
     return (
         open_ones.join(others, ["band", "size_class"])
         .where((F.col("component") != F.col("one_component"))
-               & (shared * (1 + similarity) + slack >= (F.col("n_shingles") + F.col("one_size")) * similarity))
+               & (shared * (1 + similarity) + SLACK >= (F.col("n_shingles") + F.col("one_size")) * similarity))
         .select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")).distinct()
     )
 
@@ -235,10 +254,13 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
         "outside", F.col("component") != F.coalesce("lead_component", "lead")), "placed-members")
     open_bands = own.where("outside").select("band").distinct()
     own = own.join(open_bands, "band", "left_semi")
-    alone = _shingles_alone(texts, own.select("node").distinct(), shingle_size)
-    own = own.join(alone, ["node", "n_shingles"], "left").withColumn(
-        "common", F.col("n_shingles") - F.coalesce("n_alone", F.lit(0)))
-    pairs = _possible_pairs(own, float(exact)).join(tried, ["a", "b"], "left_anti")
+    placed = saved(own.groupBy("node", "component").agg(F.max("outside").alias("outside")), "placed-nodes")
+    rare = saved(_rare_shingles(texts, placed.select("node"), shingle_size), "rare-shingles")
+    n_rare = rare.groupBy("node", "n_shingles").agg(F.count(F.lit(1)).alias("n_rare"))
+    own = own.join(n_rare, ["node", "n_shingles"], "left").withColumn(
+        "common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0)))
+    pairs = _possible_pairs(own, float(exact)).unionByName(_pairs_by_rare_shingle(rare, placed, float(exact)))
+    pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
     more = saved(linked(saved(pairs, "pairs")), "similar")
     if not more.isEmpty():
         found = components(links.unionByName(more))
