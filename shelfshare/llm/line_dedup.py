@@ -13,15 +13,15 @@ from shelfshare.llm.words import slices
 
 # Shorter lines (headings, brackets, single words) repeat by nature and stay.
 MIN_KEY_CHARS = 10
-_UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_FOLD = str.maketrans(_UPPER, _LOWER)
-_BLANK = " \t\n\x0b\f\r"
+_BLANK = b" \t\n\x0b\f\r"
 
 
-def _keys(lines: list[str], min_chars: int) -> list[bytes | None]:
+def _keys(text: str | None, min_chars: int) -> list[bytes | None]:
     """A digest of each line's normalised form; None for lines that always stay."""
-    forms = (line.strip(_BLANK).translate(_FOLD) for line in lines)
-    return [hashlib.blake2b(x.encode(), digest_size=16).digest() if len(x) >= min_chars else None for x in forms]
+    forms = [line.strip(_BLANK) for line in (text or "").encode().lower().split(b"\n")]
+    # A character has four bytes at most, so only short lines need to be counted in characters.
+    return [hashlib.blake2b(x, digest_size=16).digest()
+            if len(x) >= 4 * min_chars or len(x.decode()) >= min_chars else None for x in forms]
 
 
 def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, min_docs: int = 2) -> DataFrame:
@@ -43,7 +43,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, min_docs:
         for batch in slices(batches):
             ids, keys = [], []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist()):
-                own = set(_keys((text or "").split("\n"), min_chars)) - {None}
+                own = set(_keys(text, min_chars)) - {None}
                 ids += [doc_id] * len(own)
                 keys += own
             yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(keys, pa.binary())], ["doc_id", "line_key"])
@@ -66,7 +66,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = MIN_KEY_CHARS, min_docs:
             for text, dropped in zip(batch.column("text").to_pylist(), batch.column("dropped").to_pylist()):
                 lines = (text or "").split("\n")
                 out = set(dropped or ())
-                kept = [x for x, key in zip(lines, _keys(lines, min_chars)) if key not in out] if out else lines
+                kept = [x for x, key in zip(lines, _keys(text, min_chars)) if key not in out] if out else lines
                 texts.append("\n".join(kept))
                 totals.append(len(lines))
                 gone.append(len(lines) - len(kept))
