@@ -130,7 +130,7 @@ def packing_plan(counts: np.ndarray, capacity: int) -> Plan:
     parts = parts[((counts[parts] > 0) | (parts == 0)).all(axis=1)]
     plan: Plan = []
     repeats = fit_repeats(parts, counts.astype(float)) if len(parts) else np.zeros(0)
-    for k in np.argsort(-repeats, kind="stable"):
+    for k in range(len(parts)):  # longest pieces first: they have the fewest partners
         lengths, times = np.unique(parts[k][parts[k] > 0], return_counts=True)
         n = int(min(math.floor(repeats[k]), (left[lengths] // times).min()))
         if n:
