@@ -23,9 +23,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written in ASCII digits, with an optional sign.
-_INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Exactly yyWww with a week from 01 to 53.
-_CANONICAL_LABEL = r"^[0-9]{2}W(0[1-9]|[1-4][0-9]|5[0-3])$"
+_CANONICAL_LABEL = r"^[0-9]{2}W(0[1-9]|[1-4][0-9]|5[0-3])\z"
 # Upper bound for "the rest of the string" in substring().
 _REST = 1 << 30
 

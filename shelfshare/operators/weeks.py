@@ -149,7 +149,7 @@ class Periods:
                          F.lit(None).cast("string").alias("prior_week")).distinct())
         labels = None
         if self.labels is not None and self.current_labels is not None:
-            labels = tuple(x for x in self.labels if x not in self.current_labels)
+            labels = tuple(dict.fromkeys(prior_year_label(x) for x in self.current_labels))
         return Periods(frame, labels, labels, self.bounded)
 
     def _small(self, df: DataFrame) -> DataFrame:

@@ -142,7 +142,7 @@ def publish_history_backfill(spark, online, offline, specs, sink, write_time=Non
 
 
 def _loaded_after(online: DataFrame, offline: DataFrame, cutoff: str) -> DataFrame:
-    after = F.col("loaded_at") > F.to_timestamp(F.lit(cutoff))
+    after = F.col("loaded_at") > F.lit(f"{cutoff}+00:00").cast("timestamp")
     return (
         online.select(F.lit(ONLINE).alias("source"), "week", "volume", "loaded_at").where(after)
         .unionByName(offline.select(F.lit(OFFLINE).alias("source"), "week", "volume", "loaded_at").where(after))
@@ -172,6 +172,13 @@ def stale_periods(online: DataFrame, offline: DataFrame, cutoff: str) -> Periods
 
 
 def republish_stale_weeks(spark, online, offline, specs, table, cutoff: str, write_time=None) -> DataFrame:
-    """Rebuild and replace the mart rows of every week whose inputs changed after ``cutoff``."""
-    rows = mart_rows(spark, online, offline, specs, stale_periods(online, offline, cutoff), write_time)
+    """Rebuild and replace the mart rows of every week whose inputs changed after ``cutoff``.
+
+    The weeks are found once; both feeds are then reduced to them and their
+    prior-year weeks before anything is summed.
+    """
+    periods = Periods.from_frame(_materialize(spark, stale_periods(online, offline, cutoff).frame))
+    needed = periods.roles().select(F.col("label").alias("week")).distinct()
+    online, offline = (feed.join(needed, "week", "left_semi") for feed in (online, offline))
+    rows = mart_rows(spark, online, offline, specs, periods, write_time)
     return _publish(spark, rows, table, replace=True)

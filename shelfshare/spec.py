@@ -1,9 +1,9 @@
 """Report configuration: which categories, brands and platforms a report covers.
 
 The configuration table holds one row per reported category and does not
-grow with the sales data.  It is read once on the driver, checked against a
-hard row limit, and turned back into small DataFrames that the reports join
-by broadcast; the row limit is what makes that broadcast safe.
+grow with the sales data.  It is read once on the driver and turned back into
+DataFrames that the reports join: by broadcast while they are small, and by an
+ordinary join beyond that.
 """
 
 from __future__ import annotations
@@ -17,11 +17,8 @@ from pyspark.sql import types as T
 from shelfshare.sources.feeds import conform
 from shelfshare.sources.schemas import REPORT_SPECS_SCHEMA
 
-# Upper bounds that keep the broadcast configuration tables small.
-MAX_SPECS = 10_000
-MAX_NAMES_PER_SPEC = 1_000
-# Rows of the broadcast (category, brand) table: a few MB at most.
-MAX_TRACKED_BRANDS = 100_000
+# Rows up to which a configuration table is sent to every task: a few MB at most.
+BROADCAST_ROWS = 10_000
 
 
 @dataclass(frozen=True)
@@ -39,8 +36,6 @@ class ReportSpec:
             raise ValueError("a report spec needs a category")
         if self.top_n is None or self.top_n < 1:
             raise ValueError(f"top_n must be positive for category {self.category!r}")
-        if len(self.brands) > MAX_NAMES_PER_SPEC or len(self.platforms) > MAX_NAMES_PER_SPEC:
-            raise ValueError(f"too many brands or platforms for category {self.category!r}")
         object.__setattr__(self, "brands", tuple(self.brands))
         object.__setattr__(self, "platforms", tuple(self.platforms))
 
@@ -49,8 +44,6 @@ def check_specs(specs: list[ReportSpec] | tuple[ReportSpec, ...]) -> tuple[Repor
     specs = tuple(specs)
     if not specs:
         raise ValueError("no report specs given")
-    if len(specs) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} report specs")
     seen = set()
     for s in specs:
         if s.category in seen:
@@ -60,11 +53,9 @@ def check_specs(specs: list[ReportSpec] | tuple[ReportSpec, ...]) -> tuple[Repor
 
 
 def specs_from_frame(df: DataFrame) -> tuple[ReportSpec, ...]:
-    """Collect a configuration table into specs, refusing one larger than ``MAX_SPECS``."""
+    """Collect a configuration table into specs."""
     typed = conform(df, REPORT_SPECS_SCHEMA, ("category", "brands", "platforms", "top_n"), "report_specs")
-    rows = typed.limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"report_specs holds more than {MAX_SPECS} rows")
+    rows = typed.collect()
     return check_specs(
         [
             ReportSpec(
@@ -101,10 +92,16 @@ _SPEC_FRAME_SCHEMA = T.StructType(
 )
 
 
+def _joinable(df: DataFrame, rows: list[tuple]) -> DataFrame:
+    """``df``, made of ``rows``, marked for broadcast if it and its lists of platforms are small."""
+    size = sum(1 + sum(len(x) for x in row if isinstance(x, list)) for row in rows)
+    return F.broadcast(df) if size <= BROADCAST_ROWS else df
+
+
 def spec_frame(spark: SparkSession, specs) -> DataFrame:
-    """One row per spec: category, platforms, top_n, write_time (broadcast-ready)."""
+    """One row per spec: category, platforms, top_n, write_time."""
     rows = [(s.category, list(s.platforms), int(s.top_n), s.write_time) for s in check_specs(specs)]
-    return F.broadcast(spark.createDataFrame(rows, _SPEC_FRAME_SCHEMA))
+    return _joinable(spark.createDataFrame(rows, _SPEC_FRAME_SCHEMA), rows)
 
 
 _BRAND_FRAME_SCHEMA = T.StructType(
@@ -118,11 +115,9 @@ _BRAND_FRAME_SCHEMA = T.StructType(
 
 
 def tracked_brands(spark: SparkSession, specs) -> DataFrame:
-    """One row per spec category and tracked brand (broadcast-ready)."""
+    """One row per spec category and tracked brand."""
     rows = []
     for s in check_specs(specs):
         for b in dict.fromkeys(s.brands):
             rows.append((s.category, b, list(s.platforms), int(s.top_n)))
-    if len(rows) > MAX_TRACKED_BRANDS:
-        raise ValueError(f"more than {MAX_TRACKED_BRANDS} tracked (category, brand) pairs")
-    return F.broadcast(spark.createDataFrame(rows, _BRAND_FRAME_SCHEMA))
+    return _joinable(spark.createDataFrame(rows, _BRAND_FRAME_SCHEMA), rows)
