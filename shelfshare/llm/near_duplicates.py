@@ -37,7 +37,7 @@ BAND_ROWS = 4
 # Chance that a pair just at the threshold shares no band, or that its sketches differ too much.
 MISS = 1e-6
 # A shingle is rare if so many of the compared documents have it at most.
-RARE_NODES = 8
+RARE_NODES = 64
 # For rounding in bounds, always to the side of one more comparison.
 SLACK = 1e-9
 
