@@ -72,7 +72,7 @@ def test_replace_leaves_other_weeks(spark, scratch):
 
 def test_jdbc_errors_reach_the_caller(spark):
     online, offline = feeds(spark)
-    sink = JdbcReportingTable("jdbc:nosuchdriver://nowhere/db", "marketshare_channel", {"user": "u"})
+    sink = JdbcReportingTable("jdbc:nosuchdriver://nowhere/db", "weekly_report", {"user": "u"})
     with pytest.raises(Exception):
         publish.publish_week(spark, online, offline, [SPEC], sink)
     with pytest.raises(NotImplementedError):
