@@ -9,8 +9,8 @@ similarity closely.  Pairs whose bitmaps differ too much for the threshold are
 dropped; the others are compared on their full shingle sets.
 
 Documents with equal sets are joined first and compared as one.  Within a band
-no list of all pairs is made: every member is compared with the first one.
-What is then still outside the first one's component is compared further, but
+no list of all pairs is made: every member is compared with the most
+central one.  What is then still outside that one's component is compared further, but
 only with members that share one of its rarest shingles, or whose sizes allow
 a match without any.  Both finds every similar pair, and neither makes pairs of
 documents that have only a large group's common text between them.
@@ -190,6 +190,17 @@ def _possible_pairs(own: DataFrame, similarity: float) -> DataFrame:
     )
 
 
+def _leads(members: DataFrame) -> DataFrame:
+    """For each band the member that shares the most bands with others: (band, lead).
+
+    In a group of copies with edits of their own, that is the one closest to the text they come from, so most of the
+    group is similar to it.
+    """
+    weight = members.groupBy("node").agg(F.sum("crowd").alias("weight"))
+    return members.join(weight, "node").groupBy("band").agg(
+        F.max_by("node", F.struct("weight", -F.col("node"))).alias("lead"))
+
+
 def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float = 0.8) -> DataFrame:
     """Each document's component under "shares at least ``similarity`` of the word shingles".
 
@@ -215,8 +226,10 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
         F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
     nodes = saved(nodes, "nodes")
     spread = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
-    shared = spread.groupBy("band").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
-    members = saved(spread.join(shared.select("band", "lead"), "band").distinct(), "members")
+    shared = spread.groupBy("band").agg(
+        F.min("node").alias("least"), F.max("node").alias("last"), F.count(F.lit(1)).alias("crowd")).where("least != last")
+    members = saved(spread.join(shared.select("band", "crowd"), "band").distinct(), "band-members")
+    members = saved(members.join(_leads(members), "band").drop("crowd"), "members")
     alike = members.select("node").distinct()
     sketches = saved(nodes.select("node", "sketch").join(alike, "node", "left_semi"), "member-sketches")
     texts = saved(docs.join(alike, F.col("doc_id") == F.col("node"), "left_semi"), "member-texts")
@@ -246,7 +259,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     links = saved(linked(tried).unionByName(repeated), "similar")
     found = components(links)
 
-    # A member outside its first one's component may still be similar to others of its band.
+    # A member outside its central one's component may still be similar to others of its band.
     own = members.join(found, "node", "left").select(
         "band", "node", "n_shingles", "lead", F.coalesce("component", "node").alias("component"))
     lead = found.select(F.col("node").alias("lead"), F.col("component").alias("lead_component"))
