@@ -130,37 +130,52 @@ def _similar(shingle_size: int, similarity: Fraction):
 
 
 def _rare_shingles(texts: DataFrame, nodes: DataFrame, shingle_size: int) -> DataFrame:
-    """The shingles of ``nodes`` that at most ``RARE_NODES`` of them have: (node, n_shingles, shingle, n_nodes)."""
+    """The shingles of ``nodes`` that at most ``RARE_NODES`` of them have.
+
+    Returns (node, n_shingles, set, shingle, n_nodes); ``set`` tells apart different texts given under one doc_id.
+    """
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch.column("text"), lower=True)
             runs, at = shingles(words.hashes(), words.first, shingle_size)
             sets = [np.unique(runs[a:b]) for a, b in zip(at, at[1:])]
             sizes = np.array([len(x) for x in sets])
+            keys = np.array([x.sum() for x in sets], np.uint64).view(np.int64)
             row = np.repeat(np.arange(len(sets)), sizes)
-            yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array(sizes[row]),
-                                   pa.array(np.concatenate(sets).view(np.int64))], ["node", "n_shingles", "shingle"])
+            yield pa.record_batch([batch.column("doc_id").take(pa.array(row)), pa.array(sizes[row]), pa.array(keys[row]),
+                                   pa.array(np.concatenate(sets).view(np.int64))], ["node", "n_shingles", "set", "shingle"])
 
     spread = texts.join(nodes, F.col("doc_id") == F.col("node"), "left_semi").mapInArrow(
-        explode, "node long, n_shingles long, shingle long")
+        explode, "node long, n_shingles long, set long, shingle long")
     rare = spread.groupBy("shingle").agg(F.count(F.lit(1)).alias("n_nodes")).where(F.col("n_nodes") <= RARE_NODES)
-    return spread.join(rare, "shingle").select("node", "n_shingles", "shingle", "n_nodes")
+    return spread.join(rare, "shingle").select("node", "n_shingles", "set", "shingle", "n_nodes")
 
 
 def _pairs_by_rare_shingle(rare: DataFrame, placed: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different components that share one of the rarest shingles of a member outside.
+    """Pairs (a, b) of different components that share enough of the rarest shingles of a member outside.
 
-    A partner has at least ``similarity`` of a document's shingles, so it has one of any larger rest.
+    A partner has at least ``similarity`` of a document's shingles, so it has one of any larger rest.  The shingles
+    of that rest which it lacks, and the rare ones of its own, bound what the two can share in all.
     """
-    first = Window.partitionBy("node", "n_shingles").orderBy("n_nodes", "shingle")
-    outside = placed.where("outside").select(F.col("node"), F.col("component").alias("one_component"))
+    text = Window.partitionBy("node", "n_shingles", "set")
+    rare = rare.withColumn("n_rare", F.count(F.lit(1)).over(text))
+    outside = placed.where("outside").select("node", F.col("component").alias("one_component"))
     ones = (
-        rare.join(outside, "node").withColumn("turn", F.row_number().over(first))
-        .where((F.col("turn") <= F.col("n_shingles") * (1 - similarity) + 1 + SLACK) & (F.col("n_nodes") > 1))
-        .select(F.col("node").alias("one"), "one_component", "shingle")
+        rare.join(outside, "node").withColumn("turn", F.row_number().over(text.orderBy("n_nodes", "shingle")))
+        .withColumn("looked_up", F.least("n_rare", F.floor(F.col("n_shingles") * (1 - similarity) + 1 + SLACK)))
+        .where((F.col("turn") <= F.col("looked_up")) & (F.col("n_nodes") > 1))
+        .select(F.col("node").alias("one"), F.col("set").alias("one_set"), F.col("n_shingles").alias("one_size"),
+                F.col("n_rare").alias("one_rare"), "looked_up", "one_component", "shingle")
     )
-    others = rare.where("n_nodes > 1").join(placed.select("node", "component"), "node").select("node", "component", "shingle")
-    return ones.join(others, "shingle").where("component != one_component").select(
+    others = rare.where("n_nodes > 1").join(placed.select("node", "component"), "node")
+    met = ones.join(others, "shingle").where(
+        (F.col("component") != F.col("one_component"))
+        & (F.least("n_shingles", "one_size") + SLACK >= F.greatest("n_shingles", "one_size") * similarity))
+    met = met.groupBy("one", "one_set", "one_size", "one_rare", "looked_up", "node", "set", "n_shingles", "n_rare").agg(
+        F.count(F.lit(1)).alias("found"))
+    most = F.col("found") - F.col("looked_up") + F.least(
+        F.col("one_size"), F.col("one_rare") + F.col("n_shingles") - F.col("n_rare"))
+    return met.where(most * (1 + similarity) + SLACK >= (F.col("one_size") + F.col("n_shingles")) * similarity).select(
         F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")).distinct()
 
 
@@ -269,7 +284,8 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     own = own.join(open_bands, "band", "left_semi")
     placed = saved(own.groupBy("node", "component").agg(F.max("outside").alias("outside")), "placed-nodes")
     rare = saved(_rare_shingles(texts, placed.select("node"), shingle_size), "rare-shingles")
-    n_rare = rare.groupBy("node", "n_shingles").agg(F.count(F.lit(1)).alias("n_rare"))
+    n_rare = rare.groupBy("node", "n_shingles", "set").agg(F.count(F.lit(1)).alias("n_rare"))
+    n_rare = n_rare.groupBy("node", "n_shingles").agg(F.min("n_rare").alias("n_rare"))
     own = own.join(n_rare, ["node", "n_shingles"], "left").withColumn(
         "common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0)))
     pairs = _possible_pairs(own, float(exact)).unionByName(_pairs_by_rare_shingle(rare, placed, float(exact)))
