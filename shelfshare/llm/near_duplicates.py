@@ -24,7 +24,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfshare.llm.components import components
@@ -34,6 +34,7 @@ from shelfshare.llm.words import Words, mix, shingles, slices
 SAMPLES = 128
 SKETCH_WORDS = 4  # of 64 bits each
 BAND_ROWS = 4
+PARITY_WORDS = 16  # of 64 bits each
 # Chance that a pair just at the threshold shares no band, or that its sketches differ too much.
 MISS = 1e-6
 # A shingle is rare if so many of the compared documents have it at most.
@@ -77,10 +78,22 @@ def min_hashes(values: np.ndarray) -> np.ndarray:
 
 def odd_sketch(samples: np.ndarray) -> np.ndarray:
     """The parity bitmap of (position, value) samples, as ``SKETCH_WORDS`` 64-bit numbers."""
-    bits = SKETCH_WORDS * 64
-    spot = (mix(samples.astype(np.uint64) << np.uint64(8) | np.arange(SAMPLES, dtype=np.uint64)) % np.uint64(bits)).astype(np.int64)
-    odd = (np.bincount(spot, minlength=bits) & 1).astype(np.uint8)
-    return np.packbits(odd).view(np.int64)
+    return parities(mix(samples.astype(np.uint64) << np.uint64(8) | np.arange(SAMPLES, dtype=np.uint64)), SKETCH_WORDS)
+
+
+def parities(values: np.ndarray, words: int) -> np.ndarray:
+    """A bitmap of ``words`` 64-bit numbers in which each of ``values`` flips one bit.
+
+    The bitmaps of two sets differ in no more bits than the sets differ in values.
+    """
+    bits = words * 64
+    spot = (values % np.uint64(bits)).astype(np.int64)
+    return np.packbits((np.bincount(spot, minlength=bits) & 1).astype(np.uint8)).view(np.int64)
+
+
+def bits_apart(a: str, b: str, words: int) -> Column:
+    """By how many bits two bitmap columns differ."""
+    return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(words))
 
 
 def _sketches(shingle_size: int, bands: int):
@@ -91,12 +104,14 @@ def _sketches(shingle_size: int, bands: int):
             sizes = np.zeros(batch.num_rows, np.int64)
             sets = np.zeros((batch.num_rows, 2), np.int64)
             sketches = np.zeros((batch.num_rows, SKETCH_WORDS), np.int64)
+            parity = np.zeros((batch.num_rows, PARITY_WORDS), np.int64)
             keys = np.zeros((batch.num_rows, bands), np.int64)
             for row in np.flatnonzero(np.diff(at)):
                 own = np.sort(runs[at[row]:at[row + 1]])
                 own = own[np.concatenate([[True], own[1:] != own[:-1]])]
                 sizes[row] = len(own)
                 sets[row] = own.sum().view(np.int64), mix(own ^ np.uint64(0x5851F42D4C957F2D)).sum().view(np.int64)
+                parity[row] = parities(own, PARITY_WORDS)
                 samples = min_hashes((own >> np.uint64(32)).astype(np.uint32))
                 sketches[row] = odd_sketch(samples)
                 grouped = samples[:bands * BAND_ROWS].astype(np.uint64).reshape(bands, BAND_ROWS)
@@ -105,9 +120,9 @@ def _sketches(shingle_size: int, bands: int):
                     key = mix(key ^ grouped[:, k]) + np.uint64(k + 1)
                 keys[row] = key.view(np.int64)
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
-                     for x in (sets, sketches, keys)]
+                     for x in (sets, sketches, parity, keys)]
             yield pa.record_batch([batch.column("doc_id"), pa.array(sizes), *lists],
-                                  ["doc_id", "n_shingles", "set_key", "sketch", "bands"])
+                                  ["doc_id", "n_shingles", "set_key", "sketch", "parity", "bands"])
     return run
 
 
@@ -185,6 +200,8 @@ def _possible_pairs(own: DataFrame, similarity: float) -> DataFrame:
     This is about pairs that share no rare shingle, so two sets share at most the smaller ``common`` (shingles that
     are not rare).  For a member outside, that leaves a range of sizes its partner can have, often none; partners
     are looked up by size class, so a large band of documents that differ by edits of their own forms no pairs.
+    Edits that many documents share are not rare; there the parity bitmaps of the full sets show which pairs differ by
+    too much.  They never reject a similar pair, and reject few pairs of more than about 2,000 shingles.
     """
     def size_class(size):
         return F.floor(F.log(size) / math.log(1.05))
@@ -193,14 +210,16 @@ def _possible_pairs(own: DataFrame, similarity: float) -> DataFrame:
     most = F.col("common") * (1 + 1 / similarity) - F.col("n_shingles")
     open_ones = own.where("outside").where(most + SLACK >= F.greatest(least, F.lit(1.0))).select(
         "band", F.col("node").alias("one"), F.col("n_shingles").alias("one_size"), F.col("common").alias("one_common"),
-        F.col("component").alias("one_component"),
+        F.col("component").alias("one_component"), F.col("parity").alias("one_parity"),
         F.explode(F.sequence(size_class(F.greatest(least, F.lit(1.0))), size_class(most + SLACK))).alias("size_class"))
     others = own.withColumn("size_class", size_class(F.col("n_shingles")))
     shared = F.least("common", "one_common")
+    sizes = F.col("n_shingles") + F.col("one_size")
     return (
         open_ones.join(others, ["band", "size_class"])
         .where((F.col("component") != F.col("one_component"))
-               & (shared * (1 + similarity) + SLACK >= (F.col("n_shingles") + F.col("one_size")) * similarity))
+               & (shared * (1 + similarity) + SLACK >= sizes * similarity)
+               & (bits_apart("parity", "one_parity", PARITY_WORDS) * (1 + similarity) <= sizes * (1 - similarity) + SLACK))
         .select(F.least("node", "one").alias("a"), F.greatest("node", "one").alias("b")).distinct()
     )
 
@@ -233,12 +252,13 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     docs = docs.select("doc_id", "text")
     sketched = saved(docs.mapInArrow(
         _sketches(shingle_size, bands_for(similarity)),
-        "doc_id long, n_shingles long, set_key array<long>, sketch array<long>, bands array<long>"), "sketches")
+        "doc_id long, n_shingles long, set_key array<long>, sketch array<long>, parity array<long>, bands array<long>"), "sketches")
 
     # Equal sets are one node, named by its smallest doc_id.
     full = sketched.where("doc_id IS NOT NULL AND n_shingles > 0")
     nodes = full.groupBy("set_key", "n_shingles").agg(
-        F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("bands").alias("bands"))
+        F.min("doc_id").alias("node"), F.first("sketch").alias("sketch"), F.first("parity").alias("parity"),
+        F.first("bands").alias("bands"))
     nodes = saved(nodes, "nodes")
     spread = nodes.select("node", "n_shingles", F.explode("bands").alias("band"))
     shared = spread.groupBy("band").agg(
@@ -246,16 +266,15 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     members = saved(spread.join(shared.select("band", "crowd"), "band").distinct(), "band-members")
     members = saved(members.join(_leads(members), "band").drop("crowd"), "members")
     alike = members.select("node").distinct()
-    sketches = saved(nodes.select("node", "sketch").join(alike, "node", "left_semi"), "member-sketches")
+    sketches = saved(nodes.select("node", "n_shingles", "sketch", "parity").join(alike, "node", "left_semi"), "member-sketches")
     texts = saved(docs.join(alike, F.col("doc_id") == F.col("node"), "left_semi"), "member-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar enough."""
-        apart = sum(F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k])) for k in range(SKETCH_WORDS))
         close = (
             pairs.join(sketches.select(F.col("node").alias("a"), F.col("sketch").alias("sketch_a")), "a")
             .join(sketches.select(F.col("node").alias("b"), F.col("sketch").alias("sketch_b")), "b")
-            .where(apart <= sketch_limit(similarity)).select("a", "b")
+            .where(bits_apart("sketch_a", "sketch_b", SKETCH_WORDS) <= sketch_limit(similarity)).select("a", "b")
         )
         return (
             close.join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
@@ -288,6 +307,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     n_rare = n_rare.groupBy("node", "n_shingles").agg(F.min("n_rare").alias("n_rare"))
     own = own.join(n_rare, ["node", "n_shingles"], "left").withColumn(
         "common", F.col("n_shingles") - F.coalesce("n_rare", F.lit(0)))
+    own = own.join(sketches.select("node", "n_shingles", "parity"), ["node", "n_shingles"])
     pairs = _possible_pairs(own, float(exact)).unionByName(_pairs_by_rare_shingle(rare, placed, float(exact)))
     pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti")
     more = saved(linked(saved(pairs, "pairs")), "similar")
