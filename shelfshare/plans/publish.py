@@ -124,7 +124,7 @@ def publish_offline_model_mart(spark, online, offline, specs, sink, week=None, w
 
 
 def publish_week_replace(spark, online, offline, specs, table, week=None, write_time=None) -> DataFrame:
-    """Replace the week's rows of each published (category, line) in one commit.
+    """Replace the week's rows of each published (category, line).
 
     Returns the stored rows of the week for the spec categories afterwards.
     """

@@ -15,8 +15,9 @@ store supports it, ``replace``):
   the new rows and the stored rows of the same weeks that they do not replace
   are checkpointed, then written with dynamic partition overwrite, which
   swaps exactly those week folders when the write job commits.  A rerun
-  therefore leaves one copy, and a failed run leaves the earlier rows in
-  place.  One folder per week (not per category and line) keeps a history
+  therefore leaves one copy, and a run that fails before the commit leaves
+  the earlier rows in place.  The commit swaps folders one after another, so
+  a stop within it can leave some weeks missing or old.  One folder per week (not per category and line) keeps a history
   backfill at a few hundred files instead of thousands of tiny ones.
 """
 
