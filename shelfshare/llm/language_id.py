@@ -17,6 +17,7 @@ from shelfshare.llm.words import slices
 UNKNOWN = "und"
 BUCKETS = 1 << 15
 SIZES = (1, 2, 3)
+BLOCK_POINTS = 1 << 18
 # Labelled documents a model is fitted on, per language; the others of that language are left out of the fit.
 SAMPLE_DOCS = 5000
 SMOOTHING = 0.5
@@ -29,28 +30,36 @@ def _letters() -> np.ndarray:
     return np.fromiter((chr(c).isalpha() for c in range(0x110000)), bool, 0x110000)
 
 
-def features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Buckets of all n-grams of a text column, where each row's start (one more at the end), and if it has letters.
+def letters(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The code points of a text column, and where each row starts (one more at the end).
 
-    Texts are lower-cased and everything but letters counts as a space.
+    Texts are lower-cased; everything but letters is 0.  Two zeros behind each row keep n-grams within it.
     """
     texts = pc.utf8_lower(column.cast(pa.large_string()).fill_null(""))
-    at = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False) + 1)]).astype(np.int64)
-    # A line end behind each row keeps n-grams within it.
-    points = np.frombuffer("\n".join([*texts.to_pylist(), ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _letters()[points]
-    points = np.where(letter, points, 0).astype(np.uint32)
-    total = np.concatenate([[0], np.cumsum(letter)])
-    found = []
-    for n in SIZES:
-        gram, some = points + np.uint32(n), letter
-        for k in range(1, n):
-            gram = gram * np.uint32(0x9E3779B1)
-            gram[:-k] += points[k:]
-            gram[-k:] = 0
-        gram = (gram ^ gram >> np.uint32(15)) * np.uint32(0x85EBCA6B)
-        found.append(np.where(some, gram >> np.uint32(32 - 15), BUCKETS).astype(np.int32))
-    return np.stack(found, axis=1).ravel(), at * len(SIZES), total[at[1:]] > total[at[:-1]]
+    at = np.concatenate([[0], np.cumsum(pc.utf8_length(texts).to_numpy(zero_copy_only=False) + 2)]).astype(np.int64)
+    points = np.frombuffer("\n\n".join([*texts.to_pylist(), ""]).encode("utf-32-le", "surrogatepass"), np.uint32)
+    return points * _letters()[points], at
+
+
+def features(points: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Buckets of the n-grams of :func:`letters`, a block at a time, so that a long text takes no more memory.
+
+    Yields an array with a row for each n and a column for each code point, the first text row of the block, and
+    the columns where that row and the next ones begin.
+    """
+    for low in range(0, len(points), BLOCK_POINTS):
+        high = min(low + BLOCK_POINTS, len(points))
+        found = np.empty((len(SIZES), high - low), np.int32)
+        for row, n in enumerate(SIZES):
+            gram = points[low:high] + np.uint32(n)
+            for k in range(1, n):
+                gram *= np.uint32(0x9E3779B1)
+                ahead = points[low + k:high + k]
+                gram[:len(ahead)] += ahead
+            gram = (gram ^ gram >> np.uint32(15)) * np.uint32(0x85EBCA6B)
+            found[row] = np.where(points[low:high] > 0, gram >> np.uint32(32 - 15), BUCKETS)
+        first = int(np.searchsorted(at, low, "right")) - 1
+        yield found, first, np.maximum(at[first:np.searchsorted(at, high)] - low, 0)
 
 
 @dataclass(frozen=True)
@@ -63,10 +72,14 @@ class LanguageModel:
 
     def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
         """The likeliest language of each row and its probability; a text without letters is unknown, with 0."""
-        grams, at, known = features(column)
-        scores = np.empty((len(column), len(self.languages)))
-        for k, weights in enumerate(self.weights):
-            scores[:, k] = np.add.reduceat(weights[grams], at[:-1]) + self.prior[k] if len(column) else 0
+        points, at = letters(column)
+        scores = np.tile(self.prior, (len(column), 1))
+        known = np.zeros(len(column), bool)
+        for grams, first, starts in features(points, at):
+            rows = slice(first, first + len(starts))
+            known[rows] |= np.logical_or.reduceat(grams[0] < BUCKETS, starts)
+            for k, weights in enumerate(self.weights):
+                scores[rows, k] += np.add.reduceat(weights[grams].sum(axis=0), starts)
         best = scores.argmax(axis=1)
         share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1)
         return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, known)], np.where(known, share, 0.0)
@@ -91,11 +104,12 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> L
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = {}
         for batch in slices(batches):
-            grams, at, _ = features(batch.column("text"))
             row_lang = np.array(batch.column("lang").to_pylist(), object)
-            for lang in set(row_lang):
-                own = np.repeat(row_lang == lang, np.diff(at))
-                counts[lang] = counts.get(lang, 0) + np.bincount(grams[own], minlength=BUCKETS + 1)[:BUCKETS]
+            for grams, first, starts in features(*letters(batch.column("text"))):
+                here = np.repeat(row_lang[first:first + len(starts)], np.diff(starts, append=grams.shape[1]))
+                for lang in set(row_lang[first:first + len(starts)]):
+                    own = np.bincount(grams[:, here == lang].ravel(), minlength=BUCKETS + 1)[:BUCKETS]
+                    counts[lang] = counts.get(lang, 0) + own
         for lang, n in counts.items():
             seen = np.flatnonzero(n)
             yield pa.record_batch([pa.array([lang] * len(seen), pa.string()), pa.array(seen.astype(np.int32)), pa.array(n[seen])],
