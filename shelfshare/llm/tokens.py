@@ -8,14 +8,18 @@ them.  Every id comes from the ``tokenizers`` library.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 
 from shelfshare.llm.words import Words
 
-# The words kept by a worker take about 150 MB at most; then it starts anew.
+# The words kept by a worker take about 60 MB at most; then it starts anew.
 MOST_WORDS = 1_500_000
 MOST_IDS = 12_000_000
+# New words given to the tokenizer at a time: what it returns for a word takes hundreds of bytes.
+ENCODED_TOGETHER = 1 << 13
 
 
 class WordEncoder:
@@ -29,26 +33,30 @@ class WordEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.known: dict[int, int] = {}  # a word's hash: its place in the three arrays
+        self.known = np.empty(0, np.uint64)  # hashes of words in ascending order, and where the ids of each are
+        self.start = np.empty(0, np.int64)
+        self.length = np.empty(0, np.int64)
         self.ids = np.empty(1 << 16, self.dtype)
-        self.start = np.empty(1 << 14, np.int64)
-        self.length = np.empty(1 << 14, np.int64)
         self.used = 0
 
-    def _learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        new = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), self.dtype, int(new.sum()))
-        n = len(self.known)
-        while n + len(new) > len(self.start):
-            self.start, self.length = np.resize(self.start, 2 * len(self.start)), np.resize(self.length, 2 * len(self.length))
-        while self.used + len(ids) > len(self.ids):
-            self.ids = np.resize(self.ids, 2 * len(self.ids))
-        self.ids[self.used:self.used + len(ids)] = ids
-        self.start[n:n + len(new)] = self.used + np.cumsum(new) - new
-        self.length[n:n + len(new)] = new
-        self.known.update(zip(hashes, range(n, n + len(new))))
-        self.used += len(ids)
+    def _learn(self, hashes: np.ndarray, words: Words, which: np.ndarray) -> None:
+        """Encode ``words[which]``, which have these ``hashes``."""
+        lengths = []
+        for at in range(0, len(which), ENCODED_TOGETHER):
+            some = which[at:at + ENCODED_TOGETHER]
+            texts = [words.bytes[a:b].tobytes().decode() for a, b in zip(words.start[some], words.end[some])]
+            found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, found), np.int64, len(found)))
+            ids = np.fromiter(chain.from_iterable(found), self.dtype)
+            while self.used + len(ids) > len(self.ids):
+                self.ids = np.resize(self.ids, 2 * len(self.ids))
+            self.ids[self.used:self.used + len(ids)] = ids
+            self.used += len(ids)
+        length = np.concatenate(lengths)
+        spot = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, spot, hashes)
+        self.start = np.insert(self.start, spot, self.used - length[::-1].cumsum()[::-1])
+        self.length = np.insert(self.length, spot, length)
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all rows, each row followed by ``end_id``, and where each row starts (one more at the end)."""
@@ -56,12 +64,13 @@ class WordEncoder:
             self._forget()
         words = Words(column)
         distinct, first, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
-        hashes = distinct.tolist()
-        new = [k for k, h in enumerate(hashes) if h not in self.known]
-        if new:
-            spans = zip(words.start[first[new]], words.end[first[new]])
-            self._learn([hashes[k] for k in new], [words.bytes[a:b].tobytes().decode() for a, b in spans])
-        place = np.fromiter(map(self.known.__getitem__, hashes), np.int64, len(hashes))[which]
+        place = np.searchsorted(self.known, distinct)
+        new = np.append(self.known, np.uint64(0))[place] != distinct
+        new |= place == len(self.known)
+        if new.any():
+            self._learn(distinct[new], words, first[new])
+            place = np.searchsorted(self.known, distinct)
+        place = place[which]
         length = self.length[place]
         # Ids before each word, with one end id more for each row that is over by then.
         before = np.concatenate([[0], np.cumsum(length)])
