@@ -7,6 +7,8 @@ from shelfshare.sources.feeds import (
     conform_offline,
     conform_online,
     load_weekly_sources,
+    offline_table,
+    online_table,
     quarantine_unreadable_weeks,
     read_load_batches,
     read_offline,
@@ -25,6 +27,8 @@ __all__ = [
     "conform_offline",
     "conform_online",
     "load_weekly_sources",
+    "offline_table",
+    "online_table",
     "quarantine_unreadable_weeks",
     "read_load_batches",
     "read_offline",

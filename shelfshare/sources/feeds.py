@@ -79,6 +79,16 @@ def read_offline(spark: SparkSession, path: str) -> DataFrame:
     return conform_offline(spark.read.parquet(path))
 
 
+def online_table(spark: SparkSession, name: str) -> DataFrame:
+    """The online feed from the catalog table or view ``name``, typed."""
+    return conform_online(spark.table(name))
+
+
+def offline_table(spark: SparkSession, name: str) -> DataFrame:
+    """The store feed from the catalog table or view ``name``, typed."""
+    return conform_offline(spark.table(name))
+
+
 def read_load_batches(spark: SparkSession, path: str) -> DataFrame:
     """The delivery manifest, one row per registered file."""
     return conform(spark.read.parquet(path), LOAD_BATCHES_SCHEMA,

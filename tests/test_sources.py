@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from shelfshare.operators.weeks import Periods
 from shelfshare.plans import publish
 from shelfshare.sources import JdbcReportingTable, MissingColumnError, ParquetReportingTable, conform_online
-from shelfshare.sources.feeds import split_unreadable_weeks, tag_source
+from shelfshare.sources.feeds import offline_table, online_table, split_unreadable_weeks, tag_source
 from tests.golden import SPEC, feeds
 
 
@@ -70,6 +70,30 @@ def test_replace_leaves_other_weeks(spark, scratch):
     assert table.read(spark).where("date = '16W18'").count() == 14
 
 
+def test_publish_from_catalog_tables(spark, scratch):
+    for name, feed in zip(("sales_online", "sales_stores"), feeds(spark)):
+        feed.write.parquet(os.path.join(scratch, name))
+        spark.catalog.createTable(name, os.path.join(scratch, name), "parquet")
+    try:
+        table = ParquetReportingTable(os.path.join(scratch, "mart"))
+        by_name = publish.publish_week(
+            spark, online_table(spark, "sales_online"), offline_table(spark, "sales_stores"), [SPEC], table)
+        direct = publish.publish_week(spark, *feeds(spark), [SPEC], table)
+        assert sorted(map(str, by_name.collect())) == sorted(map(str, direct.collect()))
+    finally:
+        for name in ("sales_online", "sales_stores"):
+            spark.sql(f"DROP TABLE {name}")  # external: the files stay
+
+
+def test_online_model_report_by_view_name(spark, scratch):
+    online, _ = feeds(spark)
+    table = ParquetReportingTable(os.path.join(scratch, "mart"))
+    rows = publish.publish_online_model_mart(spark, online, [SPEC], table, view_name="best_models")
+    named = spark.sql("SELECT brand, model FROM best_models")
+    assert named.count() > 0
+    assert sorted(named.collect(), key=str) == sorted(rows.select("brand", "model").collect(), key=str)
+
+
 def test_jdbc_errors_reach_the_caller(spark):
     online, offline = feeds(spark)
     sink = JdbcReportingTable("jdbc:nosuchdriver://nowhere/db", "weekly_report", {"user": "u"})
