@@ -144,6 +144,21 @@ def _similar(shingle_size: int, similarity: Fraction):
     return run
 
 
+def _one_text_a_set(texts: DataFrame, shingle_size: int) -> DataFrame:
+    """``texts`` with one row for each doc_id and shingle set, so that a repeated row counts its shingles once."""
+    def add_set(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            words = Words(batch.column("text"), lower=True)
+            runs, at = shingles(words.hashes(), words.first, shingle_size)
+            sets = [np.unique(runs[a:b]) for a, b in zip(at, at[1:])]
+            yield pa.record_batch([*batch.columns, pa.array([len(x) for x in sets], pa.int64()),
+                                   pa.array(np.array([x.sum() for x in sets], np.uint64).view(np.int64))],
+                                  ["doc_id", "text", "n_shingles", "set"])
+
+    return texts.mapInArrow(add_set, "doc_id long, text string, n_shingles long, set long").dropDuplicates(
+        ["doc_id", "n_shingles", "set"]).select("doc_id", "text")
+
+
 def _rare_shingles(texts: DataFrame, nodes: DataFrame, shingle_size: int) -> DataFrame:
     """The shingles of ``nodes`` that at most ``RARE_NODES`` of them have.
 
@@ -267,7 +282,8 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     members = saved(members.join(_leads(members), "band").drop("crowd"), "members")
     alike = members.select("node").distinct()
     sketches = saved(nodes.select("node", "n_shingles", "sketch", "parity").join(alike, "node", "left_semi"), "member-sketches")
-    texts = saved(docs.join(alike, F.col("doc_id") == F.col("node"), "left_semi"), "member-texts")
+    texts = docs.join(alike, F.col("doc_id") == F.col("node"), "left_semi")
+    texts = saved(_one_text_a_set(texts, shingle_size), "member-texts")
 
     def linked(pairs: DataFrame) -> DataFrame:
         """Those of the pairs (a, b) that are similar enough."""
