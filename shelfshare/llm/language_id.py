@@ -23,6 +23,10 @@ SAMPLE_DOCS = 5000
 SMOOTHING = 0.5
 # Texts whose likeliest language is less probable are of no language the model knows.
 MIN_SCORE = 0.5
+# A text's fit is the median over windows of so many characters, so that codes or quotes in it do not decide.
+WINDOW = 32
+# How far, in log probability a letter, a text may fit worse than nearly all labelled ones; few letters may vary more.
+MARGIN, SHORT_MARGIN = 3.0, 10.0
 
 
 @cache
@@ -64,25 +68,89 @@ def features(points: np.ndarray, at: np.ndarray) -> Iterator[tuple[np.ndarray, i
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Log probabilities of every bucket (one more, for n-grams that start at no letter: 0) per language."""
+    """Log probabilities of every bucket (one more, for n-grams that start at no letter: 0) per language.
+
+    ``usual`` is the fit (mean log probability a letter) that nearly all labelled texts of a language reach.
+    """
 
     languages: list[str]
     prior: np.ndarray
     weights: np.ndarray
+    usual: np.ndarray | None = None
 
-    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
-        """The likeliest language of each row and its probability; a text without letters is unknown, with 0."""
+    def _windows(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The first window of each row, and for each window its log probability by language and its letters."""
         points, at = letters(column)
-        scores = np.tile(self.prior, (len(column), 1))
-        known = np.zeros(len(column), bool)
-        for grams, first, starts in features(points, at):
-            rows = slice(first, first + len(starts))
-            known[rows] |= np.logical_or.reduceat(grams[0] < BUCKETS, starts)
+        n = -(-np.diff(at) // WINDOW)
+        first = np.cumsum(n) - n
+        cuts = np.append(np.repeat(at[:-1] - first * WINDOW, n) + np.arange(n.sum()) * WINDOW, at[-1])
+        sums, sizes = np.zeros((len(cuts) - 1, len(self.weights))), np.zeros(len(cuts) - 1, np.int64)
+        for grams, low, starts in features(points, cuts):
+            here = slice(low, low + len(starts))
+            sizes[here] += np.add.reduceat((grams[0] < BUCKETS).astype(np.int64), starts)
             for k, weights in enumerate(self.weights):
-                scores[rows, k] += np.add.reduceat(weights[grams].sum(axis=0), starts)
-        best = scores.argmax(axis=1)
+                sums[here, k] += np.add.reduceat(weights[grams].sum(axis=0), starts)
+        return first, sums, sizes
+
+    def _likeliest(self, first: np.ndarray, sums: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of each row, its probability (0 without letters), and the row's letters."""
+        scores = self.prior + np.add.reduceat(sums, first, axis=0)
+        n_letters = np.add.reduceat(sizes, first)
         share = 1 / np.exp(scores - scores.max(axis=1, keepdims=True, initial=-np.inf)).sum(axis=1)
-        return [self.languages[b] if ok else UNKNOWN for b, ok in zip(best, known)], np.where(known, share, 0.0)
+        return scores.argmax(axis=1), np.where(n_letters > 0, share, 0.0), n_letters
+
+    def predict(self, column: pa.Array) -> tuple[list[str], np.ndarray]:
+        """The likeliest language of each row and its probability; a text without letters is unknown, with 0."""
+        best, share, n_letters = self._likeliest(*self._windows(column))
+        return [self.languages[b] if n else UNKNOWN for b, n in zip(best, n_letters)], share
+
+    def fit(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The likeliest language of each row (its place), its probability, the row's letters, and how well it fits.
+
+        The probability only compares the languages with one another.  The fit is low for a text that is in none.
+        """
+        first, sums, sizes = self._windows(column)
+        best, share, n_letters = self._likeliest(first, sums, sizes)
+        row = np.repeat(np.arange(len(first)), np.diff(np.append(first, len(sizes))))
+        row, sums, sizes = row[sizes > 0], sums[sizes > 0], sizes[sizes > 0]
+        fits = sums[np.arange(len(row)), best[row]] / sizes
+        fits = fits[np.lexsort((fits, row))]
+        low, high = np.searchsorted(row, np.arange(len(first))), np.searchsorted(row, np.arange(len(first)), "right")
+        return best, share, n_letters, np.append(fits, -np.inf)[np.where(high > low, (low + high) // 2, len(fits))]
+
+    def knows(self, column: pa.Array, min_score: float) -> np.ndarray:
+        """Whether each row is in one of the languages: likely enough, and no much worse fit than labelled texts."""
+        best, share, n_letters, fit = self.fit(column)
+        known = (n_letters > 0) & (share >= min_score)
+        if self.usual is None:
+            return known
+        return known & (fit >= self.usual[best] - MARGIN - SHORT_MARGIN / np.sqrt(np.maximum(n_letters, 1)))
+
+
+def _log_shares(counts: np.ndarray) -> np.ndarray:
+    """The weights of :class:`LanguageModel` for smoothed counts, a row for each language."""
+    return np.pad(np.log(counts / counts.sum(axis=1, keepdims=True)), ((0, 0), (0, 1)))
+
+
+def _usual_fit(sample: DataFrame, languages: list[str], table: np.ndarray) -> np.ndarray:
+    """The fit that 95 % of the texts of each language reach when their own n-grams are taken out of the counts."""
+    sent = sample.sparkSession.sparkContext.broadcast((languages, table))
+
+    def fits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        languages, table = sent.value
+        for batch in slices(batches):
+            found = []
+            for row, lang in enumerate(batch.column("lang").to_pylist()):
+                text = batch.column("text").slice(row, 1)
+                own = sum(np.bincount(grams.ravel(), minlength=BUCKETS + 1)[:BUCKETS] for grams, *_ in features(*letters(text)))
+                others = table[languages.index(lang)] - own
+                found.append(LanguageModel([lang], np.zeros(1), _log_shares(others[None])).fit(text)[-1][0])
+            yield pa.record_batch([batch.column("lang"), pa.array(found, pa.float64())], ["lang", "fit"])
+
+    usual = sample.mapInArrow(fits, "lang string, fit double").where(F.col("fit") > float("-inf")).groupBy("lang").agg(
+        F.percentile_approx("fit", 0.05).alias("fit"))
+    found = {r.lang: r.fit for r in usual.collect()}
+    return np.array([found.get(lang, -np.inf) for lang in languages])
 
 
 def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> LanguageModel | None:
@@ -120,10 +188,8 @@ def fit_language_model(labelled: DataFrame, sample_docs: int = SAMPLE_DOCS) -> L
     place = {lang: k for k, lang in enumerate(languages)}
     for lang, bucket, n in totals.collect():
         table[place[lang], bucket] += n
-    weights = np.zeros((len(languages), BUCKETS + 1))
-    weights[:, :BUCKETS] = np.log(table / table.sum(axis=1, keepdims=True))
     seen = np.array([sizes[k] for k in languages], float)
-    return LanguageModel(languages, np.log(seen / seen.sum()), weights)
+    return LanguageModel(languages, np.log(seen / seen.sum()), _log_shares(table), _usual_fit(sample, languages, table))
 
 
 def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
@@ -148,12 +214,14 @@ def identify_language(docs: DataFrame, model: LanguageModel | None) -> DataFrame
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel | None, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of ``docs``, all columns as they are, whose language is known with ``min_score`` or more."""
+    """The rows of ``docs``, all columns as they are, whose language is known with ``min_score`` or more.
+
+    Texts that fit their likeliest language far worse than the labelled texts do are in none that the model knows.
+    """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches) if sent.value else ():
-            languages, score = sent.value.predict(batch.column("text"))
-            yield batch.filter(pa.array((score >= min_score) & (np.array(languages, object) != UNKNOWN)))
+            yield batch.filter(pa.array(sent.value.knows(batch.column("text"), min_score)))
 
     return docs.mapInArrow(keep, docs.schema)
