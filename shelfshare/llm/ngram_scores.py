@@ -21,21 +21,37 @@ from shelfshare.llm.tables import saved
 from shelfshare.llm.words import Words, shingles
 
 BACKOFF = 0.4
-# Pairs found less often in the corpus are not in the table, as usual for this method.
+# Pairs and triples found less often in the corpus are not in the table, as usual for this method.
 MIN_COUNT = 2
 # Text of one group of documents; a longer document is a group with others by chance only.
 GROUP_BYTES = 8 << 20
 
 
-def _grams(column: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of a column, their hashes, and the hash of each word with the one before (0 for a row's first)."""
+def _grams(column: pa.Array) -> tuple[Words, list[np.ndarray]]:
+    """The words of a column, and the hashes of each word alone, with the one before and with the two before.
+
+    A hash is 0 where the row has too few words before.
+    """
     words = Words(column, lower=True)
-    single = words.hashes()
-    pairs = np.zeros(len(single), np.uint64)
-    if len(single) > 1:
-        pairs[1:] = shingles(single, np.array([0, len(single)]), 2)[0]
-    pairs[words.first[:-1][words.counts > 0]] = 0
-    return words, single, pairs
+    grams = [words.hashes()]
+    for n in (2, 3):
+        runs = np.zeros(len(words), np.uint64)
+        if len(words) >= n:
+            runs[n - 1:] = shingles(grams[0], np.array([0, len(words)]), n)[0]
+        for k in range(n - 1):
+            runs[words.first[:-1][words.counts > k] + k] = 0
+        grams.append(runs)
+    return words, grams
+
+
+def _packed(numbers: np.ndarray) -> bytes:
+    """The numbers' lowest bytes, then their second lowest and so on; small numbers compress well so."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _unpacked(packed: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(packed, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
 
 
 def _column(table: pa.Table, name: str) -> pa.Array:
@@ -46,10 +62,12 @@ def _column(table: pa.Table, name: str) -> pa.Array:
 def ngram_scores(docs: DataFrame, min_count: int = MIN_COUNT, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """``doc_id``, ``n_words``, ``log_score`` (natural, summed over the words) and ``mean_log_score``.
 
-    A word after another scores count(pair) / count(first) if the corpus has the
-    pair at least ``min_count`` times, else ``BACKOFF`` times the word's share of
-    all words; a text's first word scores its share.  Words are separated by
-    ASCII white space and A-Z lower-cased.
+    A word after two others scores count(triple) / count(first pair) if the corpus
+    has the triple at least ``min_count`` times, else ``BACKOFF`` times its score
+    after one word.  That is count(pair) / count(first) if the corpus has the pair
+    at least ``min_count`` times, else ``BACKOFF`` times the word's share of all
+    words.  A text's first word scores its share, its second the score after one.
+    Words are separated by ASCII white space and A-Z lower-cased.
 
     A text without words has 0 words, a sum of 0 and no mean.  Repeated rows
     count and score each; rows without a doc_id do too.  Other columns are ignored.
@@ -60,13 +78,14 @@ def ngram_scores(docs: DataFrame, min_count: int = MIN_COUNT, group_bytes: int =
     grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
 
     def ask(table: pa.Table) -> pa.Table:
-        _, single, pairs = _grams(_column(table, "text"))
+        _, every = _grams(_column(table, "text"))
         rows = []
-        for order, grams in ((1, single), (2, pairs[pairs != 0])):
-            distinct, n = np.unique(grams, return_counts=True)
+        for order, grams in enumerate(every, 1):
+            distinct, n = np.unique(grams[grams != 0], return_counts=True)
             bucket = ((distinct >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
             cuts = np.searchsorted(bucket, np.arange(groups + 1))
-            rows += [(table.column("group")[0].as_py(), order, b, distinct[low:high].tobytes(), n[low:high].astype(np.uint32).tobytes())
+            rows += [(table.column("group")[0].as_py(), order, b, _packed(np.diff(distinct[low:high], prepend=np.uint64(0))),
+                      _packed(n[low:high].astype(np.uint32)))
                      for b, (low, high) in enumerate(zip(cuts, cuts[1:])) if high > low]
         return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, asked_types)], asked_names)
 
@@ -74,29 +93,34 @@ def ngram_scores(docs: DataFrame, min_count: int = MIN_COUNT, group_bytes: int =
     asked_types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
 
     def add_up(table: pa.Table) -> pa.Table:
-        grams, counts = ([np.frombuffer(x.as_buffer(), t) for x in table.column(c)] for c, t in (("grams", np.uint64), ("counts", np.uint32)))
+        grams = [np.cumsum(_unpacked(x.as_buffer(), np.uint64)) for x in table.column("grams")]
+        counts = [_unpacked(x.as_buffer(), np.uint32) for x in table.column("counts")]
         _, which = np.unique(np.concatenate(grams), return_inverse=True)
         total = np.bincount(which, weights=np.concatenate(counts))[which].astype(np.uint32)
         cuts = np.cumsum([0, *map(len, grams)])
-        answers = pa.array([total[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+        answers = pa.array([_packed(total[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
         return table.select(["group", "order", "bucket"]).append_column("counts", answers)
 
     counted = grouped.groupBy("group").applyInArrow(ask, "group int, order int, bucket int, grams binary, counts binary")
     counted = counted.groupBy("order", "bucket").applyInArrow(add_up, "group int, order int, bucket int, counts binary")
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
-        words, single, pairs = _grams(_column(texts, "text"))
-        total = {}
-        for order, grams in ((1, single), (2, pairs[pairs != 0])):
+        words, every = _grams(_column(texts, "text"))
+        total = []
+        for order, grams in enumerate(every, 1):
             own = sorted((b, n) for o, b, n in zip(*(counts.column(c).to_pylist() for c in ("order", "bucket", "counts"))) if o == order)
-            _, which = np.unique(grams, return_inverse=True)
-            total[order] = np.frombuffer(b"".join(n for _, n in own), np.uint32).astype(float)[which]
-        alone = total[1]
-        both = np.zeros(len(single))
-        both[pairs != 0] = total[2]
-        before = np.concatenate([[1.0], alone[:-1]])[:len(alone)]
-        seen = both >= min_count
-        log = np.log(np.where(seen, both / before, np.where(pairs != 0, BACKOFF, 1.0) * alone))
+            _, which = np.unique(grams[grams != 0], return_inverse=True)
+            total.append(np.zeros(len(grams)))
+            if own:
+                total[-1][grams != 0] = np.concatenate([_unpacked(n, np.uint32) for _, n in own])[which]
+        alone, two, three = total
+        word_before, pair_before = (np.maximum(np.concatenate([[1.0], x[:-1]])[:len(x)], 1) for x in (alone, two))
+        after_one = np.where(every[1] != 0, BACKOFF, 1.0) * alone
+        seen = two >= min_count
+        after_one = np.where(seen, two / word_before, after_one)
+        triple = three >= min_count
+        log = np.log(np.where(triple, three / pair_before, np.where(every[2] != 0, BACKOFF, 1.0) * after_one))
+        seen |= triple
         sums, backed = (np.concatenate([[0], np.cumsum(x)]) for x in (log, ~seen))
         low, high = words.first[:-1], words.first[1:]
         return pa.table([_column(texts, "doc_id"), pa.array(words.counts), pa.array(sums[high] - sums[low]),
