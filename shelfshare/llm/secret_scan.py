@@ -27,15 +27,20 @@ MIN_VALUE, MIN_ACCESS = 6, 20
 WINDOW = 20
 _CANDIDATE = re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}")
 # Character classes with the entropy (bits a character) from which a window counts as random.
+# Of random tokens of 20 letters and digits, 1.2 % stay below 3.65 bits (of 24 characters, 0.3 %).
 CLASSES = (
     ("hex", re.compile(rf"[0-9a-fA-F]{{{WINDOW},}}"), 3.0),
-    ("base64", re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"), 3.9),
+    ("base64", re.compile(rf"[A-Za-z0-9+/_=-]{{{WINDOW},}}"), 3.65),
 )
-# Strings that look random and are none: words and identifiers without digits, UUIDs, alphabets, documented examples.
+# Words, and words and numbers with separators between them as in addresses, are no secrets.
+_WORDS = re.compile(r"(?=[^A-Za-z]*[A-Za-z])[/_=-]*+(?:(?:[A-Za-z]++|[0-9]++)(?:[/_=-]++|\Z))*+")
+# Strings that look random and are none: UUIDs, alphabets, documented examples.  What stands beside them is still scanned.
 ALLOWED = (
-    r"[A-Za-z/_=-]+",
-    r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}",
-    r"(?i).*(abcdefgh|0123456789|example).*",
+    r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
+    "(?i)abcdefgh" + "".join(f"{c}?" for c in "ijklmnopqrstuvwxyz"),
+    r"0123456789",
+    r"wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY",
+    r"(?i)[a-z]*example[a-z]*",
 )
 _PART = [0.0] + [n * math.log2(n) for n in range(1, WINDOW + 1)]
 
@@ -66,6 +71,15 @@ def random_spans(text: str, limit: float) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
+def _beside(allowed: re.Pattern, run: str) -> Iterator[tuple[int, int]]:
+    """The parts of ``run`` that ``allowed`` does not match."""
+    at = 0
+    for m in allowed.finditer(run):
+        yield at, m.start()
+        at = m.end()
+    yield at, len(run)
+
+
 def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
     """(start, end, kind) of everything found in ``text``: assign, access and hex by form, entropy beyond them."""
     found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
@@ -74,14 +88,15 @@ def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
     known = sorted(found)
     extra: list[tuple[int, int]] = []
     for m in _CANDIDATE.finditer(text):
-        if allowed.fullmatch(m[0]) or any(a <= m.start() and m.end() <= b for a, b, _ in known):
+        if _WORDS.fullmatch(m[0]) or any(a <= m.start() and m.end() <= b for a, b, _ in known):
             continue
-        for _, chars, limit in CLASSES:
-            for run in chars.finditer(m[0]):
-                for a, b in random_spans(run[0], limit):
-                    a, b = a + m.start() + run.start(), b + m.start() + run.start()
-                    if not any(x < b and a < y for x, y, *_ in [*known, *extra]):
-                        extra.append((a, b))
+        for start, end in _beside(allowed, m[0]):
+            for _, chars, limit in CLASSES:
+                for run in chars.finditer(m[0], start, end):
+                    for a, b in random_spans(run[0], limit):
+                        a, b = a + m.start() + run.start(), b + m.start() + run.start()
+                        if not _WORDS.fullmatch(text, a, b) and not any(x < b and a < y for x, y, *_ in [*known, *extra]):
+                            extra.append((a, b))
     return found + [(a, b, "entropy") for a, b in extra]
 
 
@@ -97,7 +112,7 @@ def scan_secrets(docs: DataFrame, allowed: Sequence[str] = ALLOWED) -> DataFrame
     ``n_hex``, ``n_entropy``, ``base_sha256`` (digest of the spans found by form)
     and ``spans``, a comma-joined list of kind:start:end in characters, the end
     exclusive.  ``allowed`` are patterns of strings that entropy alone never
-    reports; known forms are reported in any case.  Null and empty texts have no
+    reports, while the characters around them are scanned; known forms are reported in any case.  Null and empty texts have no
     spans.  Other columns are ignored.
     """
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
