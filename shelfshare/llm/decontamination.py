@@ -5,7 +5,8 @@ matches.  Between one item and one document the longest match is marked first,
 then the longest one among the words that are still unmarked, and so on; the
 share of the item's words that end up marked is its coverage.  A passage whose
 sentences were put in another order is covered by several tiles and is found
-like one that was copied whole.
+like one that was copied whole.  An item of fewer words is one seed and has to
+be there whole.
 
 The benchmark is the small side: its items are sent to all tasks in blocks of
 at most ``BLOCK_WORDS`` words, and each block meets every document.
@@ -60,36 +61,62 @@ def tiles(item_at: np.ndarray, text_at: np.ndarray, size: int) -> list[tuple[int
     return found
 
 
-class _Items:
-    """One block of benchmark items: their seeds sorted by hash, and a bitmap that most other hashes miss."""
+def _words(column: pa.Array) -> Words:
+    return Words(column, lower=True, separators=PUNCTUATION, characters=True)
 
-    def __init__(self, ids: list, texts: list[str]) -> None:
-        words = Words(pa.array(texts, pa.large_string()), lower=True, separators=PUNCTUATION)
-        runs, at = shingles(words.hashes(), words.first, MIN_MATCH)
-        item = np.repeat(np.arange(len(ids)), np.diff(at))
+
+class _Seeds:
+    """Runs of ``size`` words of the items sorted by hash, and a bitmap that most other hashes miss.
+
+    Those of fewer than ``MIN_MATCH`` words are whole items.
+    """
+
+    def __init__(self, words: Words, hashes: np.ndarray, size: int) -> None:
+        runs, at = shingles(hashes, words.first, size)
+        item = np.repeat(np.arange(len(at) - 1), np.diff(at))
         place = np.arange(len(runs)) - at[item]
-        whole = words.counts[item] >= MIN_MATCH
+        whole = words.counts[item] >= size if size == MIN_MATCH else words.counts[item] == size
         order = np.argsort(runs[whole], kind="stable")
-        self.ids, self.sizes = ids, words.counts
-        self.seeds, self.item, self.place = runs[whole][order], item[whole][order], place[whole][order]
+        self.size, self.seeds, self.item, self.place = size, runs[whole][order], item[whole][order], place[whole][order]
         self.bits = np.zeros(1 << 22, bool)
         self.bits[self.seeds >> np.uint64(42)] = True
 
-    def overlaps(self, column: pa.Array, min_coverage: float) -> Iterator[tuple[int, int, float, int]]:
-        """(row, item, coverage, tiles) of each row and item with enough coverage."""
-        words = Words(column, lower=True, separators=PUNCTUATION)
-        runs, at = shingles(words.hashes(), words.first, MIN_MATCH)
+    def find(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Row, item, place in the row and place in the item of each seed that a row has."""
+        runs, at = shingles(hashes, words.first, self.size)
         near = np.flatnonzero(self.bits[runs >> np.uint64(42)])
         low, high = (np.searchsorted(self.seeds, runs[near], side) for side in ("left", "right"))
         near, low, times = near[high > low], low[high > low], (high - low)[high > low]
-        if not len(near):
-            return
         spot = np.repeat(near, times)
         seed = np.arange(len(spot)) - np.repeat(np.cumsum(times) - times - low, times)
         row = np.searchsorted(at, spot, "right") - 1
-        item = self.item[seed]
+        return row, self.item[seed], spot - at[row], self.place[seed]
+
+
+class _Items:
+    """One block of benchmark items and their seeds."""
+
+    def __init__(self, ids: list, texts: list[str]) -> None:
+        words = _words(pa.array(texts, pa.large_string()))
+        hashes = words.hashes()
+        self.ids, self.sizes = ids, words.counts
+        self.seeds = [_Seeds(words, hashes, n) for n in np.unique(np.minimum(words.counts, MIN_MATCH)).tolist() if n]
+
+    def overlaps(self, column: pa.Array, min_coverage: float) -> Iterator[tuple[int, int, float, int]]:
+        """(row, item, coverage, tiles) of each row and item with enough coverage."""
+        words = _words(column)
+        hashes = words.hashes()
+        for seeds in self.seeds:
+            row, item, text_at, item_at = seeds.find(words, hashes)
+            if seeds.size < MIN_MATCH:
+                yield from ((k, i, 1.0, 1) for k, i in np.unique(np.stack([row, item], 1), axis=0).tolist())
+            elif len(row):
+                yield from self._tiled(row, item, text_at, item_at, min_coverage)
+
+    def _tiled(self, row: np.ndarray, item: np.ndarray, text_at: np.ndarray, item_at: np.ndarray,
+               min_coverage: float) -> Iterator[tuple[int, int, float, int]]:
         order = np.lexsort((item, row))
-        row, item, text_at, item_at = row[order], item[order], (spot - at[row])[order], self.place[seed][order]
+        row, item, text_at, item_at = row[order], item[order], text_at[order], item_at[order]
         ends = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0)) + 1
         for start, end in zip([0, *ends], [*ends, len(row)]):
             size = int(self.sizes[item[start]])
@@ -106,7 +133,7 @@ def _blocks(items: DataFrame) -> Iterator[_Items]:
     for item_id, text in items.select("item_id", "text").where("text IS NOT NULL").toLocalIterator():
         ids.append(item_id)
         texts.append(text)
-        held += len(text) // 2 + 1  # at least as many as it has words
+        held += len(text) // (2 if text.isascii() else 1) + 1  # at least as many as it has words
         if held >= BLOCK_WORDS:
             yield _Items(ids, texts)
             ids, texts, held = [], [], 0
@@ -117,10 +144,11 @@ def _blocks(items: DataFrame) -> Iterator[_Items]:
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, min_coverage: float = MIN_COVERAGE) -> DataFrame:
     """``doc_id``, ``item_id``, ``coverage`` and ``n_tiles`` wherever a document covers enough of an item.
 
-    Words are runs of letters and digits, compared with A-Z lower-cased.  Null
-    texts, and items of fewer than ``MIN_MATCH`` words, match nothing.  Repeated
-    rows of either table give repeated results; an item or document without an
-    id is reported with a null.
+    Words are runs of letters and digits, compared with A-Z lower-cased; in
+    scripts written without spaces, each character is one.  An item of fewer than
+    ``MIN_MATCH`` words matches where it stands whole.  Null texts match nothing.
+    Repeated rows of either table give repeated results; an item or document
+    without an id is reported with a null.
     """
     spark = docs.sparkSession
     schema = f"doc_id long, item_id {items.schema['item_id'].dataType.simpleString()}, coverage double, n_tiles int"

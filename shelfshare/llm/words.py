@@ -21,6 +21,9 @@ PUNCTUATION = np.array([b < 0x80 and not chr(b).isalnum() for b in range(256)])
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A"):ord("Z") + 1] += 32
 
+# Scripts written without spaces, by code point: Thai to Burmese, Khmer, Chinese and Japanese.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0xFF00, 0xFFEF), (0x20000, 0x3FFFF))
+
 # Text hashed at a time; bounds the working memory, not the length of a text.
 BLOCK_BYTES = 1 << 20
 # Rows of a batch are taken in slices of about this much text.
@@ -73,10 +76,27 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers
 
 
+def _unspaced(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the characters of ``UNSPACED`` scripts start and end in UTF-8 bytes; all of them take three or four."""
+    start = np.flatnonzero(text >= 0xE0)
+    size = np.where(text[start] >= 0xF0, 4, 3)
+    code = text[start].astype(np.int64) & np.where(size == 4, 7, 15)
+    for k in range(1, 4):
+        code = np.where(k < size, code << 6 | text[np.minimum(start + k, len(text) - 1)] & 63, code)
+    here = np.zeros(len(start), bool)
+    for low, high in UNSPACED:
+        here |= (code >= low) & (code <= high)
+    return start[here], (start + size)[here]
+
+
 class Words:
-    """The words of a text column: byte spans, hashes, and the first word of each row."""
+    """The words of a text column: byte spans, hashes, and the first word of each row.
+
+    With ``characters``, each character of a script written without spaces is a word.
+    """
 
-    def __init__(self, column: pa.Array, lower: bool = False, separators: np.ndarray = WHITE_SPACE) -> None:
+    def __init__(self, column: pa.Array, lower: bool = False, separators: np.ndarray = WHITE_SPACE,
+                 characters: bool = False) -> None:
         self.bytes, self.row_at = text_bytes(column)
         if lower:
             self.bytes = LOWER[self.bytes]
@@ -89,6 +109,11 @@ class Words:
         cuts = cuts[(cuts > 0) & (cuts < len(self.bytes))]
         starts[cuts] = inside[cuts]  # a word never runs on into the next row
         ends[cuts - 1] = inside[cuts - 1]
+        if characters:
+            for cuts in _unspaced(self.bytes):
+                cuts = cuts[(cuts > 0) & (cuts < len(self.bytes))]
+                starts[cuts] = inside[cuts]
+                ends[cuts - 1] = inside[cuts - 1]
         self.start = np.flatnonzero(starts)
         self.end = np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.start, self.row_at)
