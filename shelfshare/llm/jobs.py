@@ -8,18 +8,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfshare.llm.centroid_clusters import centroid_clusters
 from shelfshare.llm.decontamination import benchmark_overlaps
 from shelfshare.llm.exact_dedup import exact_duplicates
+from shelfshare.llm.importance_sampling import importance_sample
 from shelfshare.llm.language_id import fit_language_model, identify_language
 from shelfshare.llm.line_dedup import drop_shared_lines
 from shelfshare.llm.near_duplicates import near_duplicates
 from shelfshare.llm.ngram_scores import ngram_scores
 from shelfshare.llm.packing import packed_documents
 from shelfshare.llm.passage_dedup import drop_repeated_passages
+from shelfshare.llm.pieces import decode_pieces, encode_pieces
 from shelfshare.llm.secret_scan import scan_secrets
 from shelfshare.llm.token_files import token_files
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+PIECE_MODEL_FILE = "piece_bpe_32k.model"
 # Documents a token file holds on average.
 DOCS_PER_FILE = 5000
 PACKED_LENGTH = 2048
@@ -100,3 +104,22 @@ def packed_training_documents(docs: DataFrame) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents packed into training sequences."""
     return packed_training_documents(read_documents(spark, data_dir))
+
+
+def documents_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A twentieth of the documents, drawn by how much they read like the benchmark."""
+    return importance_sample(read_documents(spark, data_dir), read_benchmark(spark, data_dir), percent=5, min_words=20, seed=42)
+
+
+def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE)
+    coded = decode_pieces(encode_pieces(read_documents(spark, data_dir), model), model)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The embeddings in 16 clusters."""
+    vectors = spark.read.parquet(f"{data_dir.rstrip('/')}/embeddings.parquet")
+    return centroid_clusters(vectors, clusters=16, rounds=3, dims=64, scale=64, seed=1)
