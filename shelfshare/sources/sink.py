@@ -9,24 +9,24 @@ store supports it, ``replace``):
   publish twice stores every row twice.  A JDBC append is one transaction per
   writer partition, so by default the (small) mart is written by a single
   partition.
-* :class:`ParquetReportingTable` keeps the mart as Parquet files, one folder
-  per reported week (``date``).  Appends add files.  ``replace`` swaps the
-  stored rows of every ``(date, category, line)`` present in the new rows:
-  the new rows and the stored rows of the same weeks that they do not replace
-  are checkpointed, then written with dynamic partition overwrite, which
-  swaps exactly those week folders when the write job commits.  A rerun
-  therefore leaves one copy, and a run that fails before the commit leaves
-  the earlier rows in place.  The commit swaps folders one after another, so
-  a stop within it can leave some weeks missing or old.  One folder per week (not per category and line) keeps a history
-  backfill at a few hundred files instead of thousands of tiny ones.
+* :class:`ParquetReportingTable` keeps the mart as Parquet files.  Every write
+  goes to a new folder, and one atomic step then makes it part of the table
+  (see :mod:`shelfshare.sources.versions`).  ``replace`` swaps the stored rows
+  of every ``(date, category, line)`` present in the new rows, over any number
+  of weeks, in that same single step.  A rerun therefore leaves one copy, and a
+  run that stops at any point leaves either the earlier rows or the new ones.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfshare.sources.schemas import MART_COLUMNS, MART_SCHEMA
+from shelfshare.sources.versions import TableVersions
 
 # Folder layout of the file-based reporting table.
 PARTITION_KEY = "date"
@@ -72,41 +72,62 @@ class JdbcReportingTable:
         return _mart_rows(spark.read.jdbc(self.url, self.table, properties=self.properties))
 
 
+class ConcurrentChangeError(RuntimeError):
+    """Another writer changed the weeks that a replace was working on."""
+
+
 class ParquetReportingTable:
-    """Reporting table stored as Parquet, one folder per reported week."""
+    """Reporting table stored as Parquet, with one folder per write and reported week.
+
+    Few folders per week (not one per category and line) keep a history
+    backfill at a few hundred files instead of thousands of tiny ones.
+    """
 
     def __init__(self, path: str) -> None:
-        self.path = path
+        self.path = path.rstrip("/")
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _written(self, rows: DataFrame, versions: TableVersions) -> list[str]:
+        """Write ``rows`` to folders that no version names yet; return the folders."""
+        folder = f"write={uuid.uuid4().hex}"
         # Clustering by week gives each week folder one file per write.
-        writer = rows.repartition(PARTITION_KEY).write.partitionBy(PARTITION_KEY).mode(mode)
-        if mode == "overwrite":
-            writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path)
+        rows.repartition(PARTITION_KEY).write.partitionBy(PARTITION_KEY).parquet(f"{self.path}/{folder}")
+        return [f"{folder}/{week}" for week in versions.subfolders(f"{self.path}/{folder}")]
 
     def append(self, rows: DataFrame) -> None:
-        self._write(_mart_rows(rows), "append")
+        versions = TableVersions(rows.sparkSession, self.path)
+        added = self._written(_mart_rows(rows), versions)
+        versions.change(lambda folders: folders + added)
 
     def replace(self, rows: DataFrame) -> None:
-        """Swap the stored rows of every (date, category, line) present in ``rows``."""
+        """Swap the stored rows of every (date, category, line) present in ``rows``, all in one step."""
         new = _mart_rows(rows)
         spark = new.sparkSession
-        keys = new.select(*REPLACE_KEY).distinct()
-        kept = (
-            self.read(spark)
-            .join(keys.select(PARTITION_KEY).distinct(), PARTITION_KEY, "left_semi")
-            .join(keys, list(REPLACE_KEY), "left_anti")
-        )
-        # Cut the lineage to the stored files before their folders are overwritten.
-        merged = new.unionByName(kept).checkpoint(eager=True)
-        self._write(merged, "overwrite")
+        versions = TableVersions(spark, self.path)
+        _, before = versions.latest()
+        keys = new.select(*[F.col(c).alias(f"new_{c}") for c in REPLACE_KEY]).distinct()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        try:
-            stored = spark.read.schema(MART_SCHEMA).parquet(self.path)
-        except AnalysisException as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
+        def same(*columns: str) -> Column:  # NULL equals NULL
+            return reduce(Column.__and__, [F.col(c).eqNullSafe(F.col(f"new_{c}")) for c in columns])
+
+        stored = self._rows(spark, before)
+        kept = stored.join(keys, same(PARTITION_KEY), "left_semi").join(keys, same(*REPLACE_KEY), "left_anti")
+        added = self._written(new.unionByName(kept), versions)
+
+        def swapped(folders: list[str]) -> list[str]:
+            weeks = {folder.split("/")[1] for folder in added}
+            others = [folder for folder in folders if folder.split("/")[1] not in weeks]
+            if {*folders} - {*others} != {folder for folder in before if folder.split("/")[1] in weeks}:
+                raise ConcurrentChangeError(f"{self.path}: another writer changed weeks that this run replaces")
+            return others + added
+
+        versions.change(swapped)
+
+    def _rows(self, spark: SparkSession, folders: list[str]) -> DataFrame:
+        if not folders:
             return spark.createDataFrame([], MART_SCHEMA)
-        return stored.select(*MART_COLUMNS)
+        reader = spark.read.schema(MART_SCHEMA).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in folders]).select(*MART_COLUMNS)
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The table's rows as of now; later writes do not change them."""
+        return self._rows(spark, TableVersions(spark, self.path).latest()[1])

@@ -8,6 +8,9 @@ from shelfshare.operators.weeks import Periods
 from shelfshare.plans import publish
 from shelfshare.sources import JdbcReportingTable, MissingColumnError, ParquetReportingTable, conform_online
 from shelfshare.sources.feeds import offline_table, online_table, split_unreadable_weeks, tag_source
+from shelfshare.sources.schemas import MART_SCHEMA
+from shelfshare.sources.sink import ConcurrentChangeError
+from shelfshare.sources.versions import TableVersions
 from tests.golden import SPEC, feeds
 
 
@@ -70,6 +73,79 @@ def test_replace_leaves_other_weeks(spark, scratch):
     assert table.read(spark).where("date = '16W18'").count() == 14
 
 
+def mart(spark, week, lines, sales=0):
+    """Made-up rows of the reporting table."""
+    rows = [(0, "AC", "A", "0", week, line, "", "", 0, 0, 0.0, 0.5, None, "", sales) for line in lines]
+    return spark.createDataFrame(rows, MART_SCHEMA)
+
+
+def stored(spark, table):
+    return sorted((r["date"], r["line"], r["sales"]) for r in table.read(spark).collect())
+
+
+@pytest.mark.parametrize("step", ["data", "draft", "switch", "after"])
+def test_a_stop_at_any_point_leaves_the_old_or_the_new_table(spark, scratch, monkeypatch, step):
+    table = ParquetReportingTable(os.path.join(scratch, "mart"))
+    table.append(mart(spark, "27W19", ["up", "off"]).unionByName(mart(spark, "27W20", ["up", "off"])))
+    old = stored(spark, table)
+
+    class Stop(Exception):
+        pass
+
+    def stop(*_):
+        raise Stop
+
+    with monkeypatch.context() as patch:
+        if step == "data":  # some week folders are written, the write is not
+            patch.setattr(TableVersions, "subfolders", stop)
+        elif step == "draft":
+            patch.setattr(TableVersions, "latest", lambda self, real=TableVersions.latest, calls=[]: (
+                stop() if calls else calls.append(1) or real(self)))
+        elif step == "switch":
+            patch.setattr(TableVersions, "_switch", stop)
+        else:
+            patch.setattr(TableVersions, "_switch", lambda *a, real=TableVersions._switch: real(*a) and stop())
+        with pytest.raises(Stop):
+            table.replace(mart(spark, "27W19", ["up"], 1).unionByName(mart(spark, "27W20", ["up"], 1)))
+    new = [("27W19", "off", 0), ("27W19", "up", 1), ("27W20", "off", 0), ("27W20", "up", 1)]
+    assert stored(spark, table) == (new if step == "after" else old)
+    table.replace(mart(spark, "27W19", ["up"], 1).unionByName(mart(spark, "27W20", ["up"], 1)))
+    assert stored(spark, table) == new
+
+
+def test_writers_at_the_same_time_lose_nothing(spark, scratch, monkeypatch):
+    table = ParquetReportingTable(os.path.join(scratch, "mart"))
+    table.append(mart(spark, "27W19", ["up"]))
+    switch = TableVersions._switch
+
+    def meanwhile(rows):
+        """Another writer appends ``rows`` just before the first switch."""
+        def late(*args):
+            monkeypatch.setattr(TableVersions, "_switch", switch)
+            table.append(rows)
+            return switch(*args)
+        monkeypatch.setattr(TableVersions, "_switch", late)
+
+    meanwhile(mart(spark, "27W18", ["up"]))
+    table.append(mart(spark, "27W20", ["up"]))
+    meanwhile(mart(spark, "27W17", ["up"]))
+    table.replace(mart(spark, "27W20", ["up"], 1))
+    assert stored(spark, table) == [("27W17", "up", 0), ("27W18", "up", 0), ("27W19", "up", 0), ("27W20", "up", 1)]
+    meanwhile(mart(spark, "27W20", ["off"]))
+    with pytest.raises(ConcurrentChangeError):
+        table.replace(mart(spark, "27W20", ["up"], 2))
+    assert ("27W20", "off", 0) in stored(spark, table) and ("27W20", "up", 1) in stored(spark, table)
+
+
+def test_rows_without_a_week_are_stored_and_replaced(spark, scratch):
+    table = ParquetReportingTable(os.path.join(scratch, "mart"))
+    odd = mart(spark, "27 W=2/0", ["up"]).unionByName(mart(spark, None, ["up"]))
+    table.append(odd)
+    table.replace(odd.where("date IS NOT NULL"))
+    table.replace(odd)
+    assert sorted(table.read(spark).collect(), key=str) == sorted(odd.collect(), key=str)
+
+
 def test_publish_from_catalog_tables(spark, scratch):
     for name, feed in zip(("sales_online", "sales_stores"), feeds(spark)):
         feed.write.parquet(os.path.join(scratch, name))
