@@ -24,3 +24,21 @@ def utc_seconds_text(epoch_seconds: Column) -> Column:
         F.floor(F.pmod(of_day, F.lit(3600)) / 60).cast("int"),
         F.pmod(of_day, F.lit(60)).cast("int"),
     )
+
+
+# Full-width forms of the ASCII characters from ! to ~ lie this far above them.
+_FULL_WIDTH = 0xFEE0
+_WIDE = "".join(chr(c + _FULL_WIDTH) for c in range(ord("!"), ord("~") + 1))
+_OTHER_SPACES = "\u3000\u00a0"  # ideographic and no-break space
+
+
+def narrow(text: Column) -> Column:
+    """``text`` with full-width characters as ASCII, other spaces as plain ones, and none at its ends."""
+    ascii_forms = "".join(chr(ord(c) - _FULL_WIDTH) for c in _WIDE)
+    return F.trim(F.translate(text, _WIDE + _OTHER_SPACES, ascii_forms + " " * len(_OTHER_SPACES)))
+
+
+def spelling_key(text: Column) -> Column:
+    """The same text for all spellings of a name that differ in width, A-Z case or outer spaces only."""
+    upper = "".join(map(chr, range(ord("A"), ord("Z") + 1)))
+    return F.translate(narrow(text), upper, upper.lower())

@@ -18,6 +18,7 @@ parses a calendar.
 from __future__ import annotations
 
 import re
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,15 +62,16 @@ def is_canonical(week: Column | str) -> Column:
     return F.coalesce(_as_col(week).rlike(_CANONICAL_LABEL), F.lit(False))
 
 
-def prior_year_week(week: Column | str) -> Column:
+def prior_year_week(week: Column | str, trim: bool = False) -> Column:
     """Label of the same week one year earlier.
 
-    NULL when the label is NULL or its first two characters (untrimmed) are
-    not an integer.  Otherwise ``(year - 1) mod 100`` written with two digits,
+    NULL when the label is NULL or its first two characters are not an
+    integer; with ``trim``, spaces around that integer do not matter, as in a
+    readable label.  Otherwise ``(year - 1) mod 100`` written with two digits,
     followed by characters 3 to 5 of the label exactly as given.
     """
     w = _as_col(week)
-    head = F.substring(w, 1, 2)
+    head = F.trim(F.substring(w, 1, 2)) if trim else F.substring(w, 1, 2)
     year = F.when(head.rlike(_INTEGER_TEXT), head.try_cast("bigint"))
     prior = F.lpad(F.pmod(year - F.lit(1), F.lit(100)).cast("string"), 2, "0")
     return F.when(year.isNotNull(), F.concat(prior, F.substring(w, 3, 3)))
@@ -79,9 +81,24 @@ def prior_year_label(week: str) -> str:
     """The prior-year label of one resolved label, computed on the driver.
 
     Used only for the literal that filters the scan; it follows the same rule
-    as :func:`prior_year_week`.
+    as :func:`prior_year_week` for readable labels.
     """
-    head = week[:2]
+    head = week[:2].strip(" ")
     if re.fullmatch(r"[+-]?[0-9]+", head) is None:
         raise ValueError(f"week label {week!r} has no numeric year")
     return f"{(int(head) - 1) % 100:02d}{week[2:5]}"
+
+
+def year_and_week(week: str) -> tuple[int, int]:
+    """The numeric (year, week) of one readable label."""
+    return int(week[:2].strip(" ")), int(week[3:].strip(" "))
+
+
+def starts_with_year(week: Column | str, year: int) -> Column:
+    """True for all labels whose first two characters read as ``year``.
+
+    Written as plain prefixes, so that a Parquet scan can skip row groups of other years.
+    """
+    heads = [a + b for a in " +-0123456789" for b in " +-0123456789"]
+    readable = [h for h in heads if re.fullmatch(r"[+-]?[0-9]+", h.strip(" ")) and int(h.strip(" ")) == year]
+    return reduce(Column.__or__, [_as_col(week).startswith(h) for h in readable], F.lit(False))

@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfshare.operators import brands as brand_ops
+from shelfshare.operators import corrections
 from shelfshare.operators import models as model_ops
-from shelfshare.operators import quality
+from shelfshare.operators import quality, revenue
 from shelfshare.operators import shares as share_ops
+from shelfshare.operators import trends
 from shelfshare.operators import weeks as week_ops
 from shelfshare.operators.weeks import Periods
 from shelfshare.plans import publish as publish_ops
@@ -31,6 +33,10 @@ PINNED_RANK_WEEK = "27W19"
 RESTATEMENT_CUTOFF = "2027-05-01 00:00:00"
 # How long after a week's first load a row counts as late.
 LATENESS = "7 days"
+# Weeks in the window of the rolling share history.
+ROLLING_WEEKS = 4
+# Width of a price band, in the currency of the feeds.
+PRICE_BAND_WIDTH = 1000
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -168,6 +174,48 @@ def brand_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("category", "source", "brand", "units", "share", "brand_rank")
 
 
+def share_history_rolling(spark: SparkSession, data_dir: str, weeks: int = ROLLING_WEEKS) -> DataFrame:
+    """Each tracked brand's online share over every week and those just before it."""
+    return trends.share_history_rolling(spark, online_feed(spark, data_dir), specs_of(spark, data_dir), weeks)
+
+
+def share_year_to_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    online, specs, periods = _weekly(spark, data_dir)
+    return trends.share_year_to_date(spark, online, offline_feed(spark, data_dir), specs, periods.current_labels[0])
+
+
+def revenue_change_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tracked brand's change in revenue on last year, split by its causes."""
+    online, specs, periods = _weekly(spark, data_dir)
+    return revenue.revenue_change_breakdown(spark, online, offline_feed(spark, data_dir), specs, periods)
+
+
+def price_band_share(spark: SparkSession, data_dir: str, width: int = PRICE_BAND_WIDTH) -> DataFrame:
+    online, specs, periods = _weekly(spark, data_dir)
+    return revenue.price_band_share(spark, online, offline_feed(spark, data_dir), specs, periods, width)
+
+
+# --- effects of wrong and late deliveries ---------------------------------------------------
+
+def missed_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales under other spellings of tracked brands, which the reports leave out."""
+    return corrections.missed_brand_spellings(
+        spark, online_feed(spark, data_dir), offline_feed(spark, data_dir), specs_of(spark, data_dir))
+
+
+def share_restatements(spark: SparkSession, data_dir: str, lateness: str = LATENESS) -> DataFrame:
+    """How far late deliveries moved each tracked brand's share of a week."""
+    return corrections.share_restatements(
+        spark, online_feed(spark, data_dir), offline_feed(spark, data_dir), specs_of(spark, data_dir), lateness)
+
+
+def retract_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both feeds without files delivered twice to new tables; return how shares change."""
+    return corrections.retract_redelivered_files(
+        spark, online_feed(spark, data_dir), offline_feed(spark, data_dir), specs_of(spark, data_dir),
+        fresh_path(spark, "clean-feeds"))
+
+
 # --- model reports --------------------------------------------------------------------------
 
 _TOP = ("category", "brand", "brand_rank", "model", "units")

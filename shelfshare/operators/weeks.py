@@ -134,7 +134,7 @@ class Periods:
     def every_readable_week(online: DataFrame) -> "Periods":
         """One period per distinct readable online label, derived by Spark."""
         frame = readable_labels(online).select(
-            F.col("week").alias("report_week"), prior_year_week("week").alias("prior_week")
+            F.col("week").alias("report_week"), prior_year_week("week", trim=True).alias("prior_week")
         )
         return Periods(frame, None, None, False)
 

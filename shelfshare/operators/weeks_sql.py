@@ -11,14 +11,15 @@ _INT = "'[+-]?[0-9]+'"
 _CANONICAL = "'[0-9]{2}W(0[1-9]|[1-4][0-9]|5[0-3])'"
 
 
-def _part(expr: str) -> str:
+def week_part(expr: str) -> str:
+    """DuckDB expression for the integer that a part of a label reads as, or NULL."""
     return (f"CASE WHEN regexp_full_match(trim({expr}), {_INT}) "
             f"THEN TRY_CAST(trim({expr}) AS BIGINT) END")
 
 
 READABLE_LABELS_CTE = f"""
 labels AS (
-  SELECT week, {_part("substr(week, 1, 2)")} AS yr, {_part("substr(week, 4)")} AS wn
+  SELECT week, {week_part("substr(week, 1, 2)")} AS yr, {week_part("substr(week, 4)")} AS wn
   FROM (SELECT DISTINCT week FROM online_weekly WHERE week IS NOT NULL)
 ),
 readable AS (SELECT week, yr, wn FROM labels WHERE yr IS NOT NULL AND wn IS NOT NULL)
@@ -59,7 +60,7 @@ SELECT 'offline', batch_id, week, category, brand, model, NULL, volume, amount,
 FROM offline_weekly
 """
 
-_READABLE_ROW = f"({_part('substr(week, 1, 2)')} IS NOT NULL AND {_part('substr(week, 4)')} IS NOT NULL)"
+_READABLE_ROW = f"({week_part('substr(week, 1, 2)')} IS NOT NULL AND {week_part('substr(week, 4)')} IS NOT NULL)"
 
 QUARANTINE_UNREADABLE_WEEKS_SQL = f"""
 SELECT source, batch_id, week, category, brand, model, volume, amount, loaded_at,

@@ -22,7 +22,7 @@ from shelfshare.operators.models import offline_model_report, online_model_repor
 from shelfshare.operators.shares import channel_report
 from shelfshare.operators.weeks import Periods, resolve_reporting_week
 from shelfshare.session import work_dir
-from shelfshare.sources.feeds import OFFLINE, ONLINE
+from shelfshare.sources.feeds import OFFLINE, ONLINE, offline_table, online_table
 from shelfshare.spec import categories
 
 ONLINE_MODEL_VIEW = "online_model_report"
@@ -58,7 +58,7 @@ def weekly_grain(sales: DataFrame, specs, periods: Periods) -> DataFrame:
 
 
 def mart_rows(spark: SparkSession, online: DataFrame, offline: DataFrame, specs, periods: Periods,
-              write_time: int | None = None) -> DataFrame:
+              write_time: int | None = None, view_name: str | None = None) -> DataFrame:
     """Share rows plus online and store model rows for every spec and period.
 
     Each feed is read once: its weekly grain is checkpointed to the shared
@@ -69,7 +69,7 @@ def mart_rows(spark: SparkSession, online: DataFrame, offline: DataFrame, specs,
     offline = weekly_grain(offline, specs, periods).checkpoint(eager=True)
     return (
         share_rows(spark, online, offline, specs, periods, write_time)
-        .unionByName(online_model_rows(spark, online, specs, periods, write_time))
+        .unionByName(online_model_rows(spark, online, specs, periods, write_time, view_name))
         .unionByName(offline_model_rows(spark, offline, specs, periods, write_time))
     )
 
@@ -89,18 +89,30 @@ def _publish(spark, rows: DataFrame, sink, replace: bool = False) -> DataFrame:
 
 
 def publish_week(spark: SparkSession, online: DataFrame, offline: DataFrame, specs, sink,
-                 week: str | None = None, write_time: int | None = None) -> DataFrame:
+                 week: str | None = None, write_time: int | None = None, view_name: str | None = None) -> DataFrame:
     """Append this week's share and model rows for every spec; return the appended rows.
 
+    With ``view_name``, SQL can query the online model report of all specs by that name afterwards.
+
     The sink only appends, so running this twice on the same data stores
     every row twice; use :func:`publish_week_replace` for an idempotent
     refresh.  Errors from any step, the write included, reach the caller.
     """
     week = week or resolve_reporting_week(online)
-    rows = mart_rows(spark, online, offline, specs, Periods.single(spark, week), write_time)
+    rows = mart_rows(spark, online, offline, specs, Periods.single(spark, week), write_time, view_name)
     return _publish(spark, rows, sink)
 
 
+def publish_week_from_catalog(spark: SparkSession, online_name: str, offline_name: str, specs, sink,
+                              write_time: int | None = None, view_name: str = ONLINE_MODEL_VIEW) -> DataFrame:
+    """:func:`publish_week` with both feeds read from catalog tables, named with or without their database.
+
+    Tables may have more columns, in any order.  A missing table or column fails with its name.
+    """
+    online, offline = online_table(spark, online_name), offline_table(spark, offline_name)
+    return publish_week(spark, online, offline, specs, sink, write_time=write_time, view_name=view_name)
+
+
 def publish_share_mart(spark, online, offline, specs, sink, week=None, write_time=None) -> DataFrame:
     """Append only the channel-report rows of every spec."""
     week = week or resolve_reporting_week(online)

@@ -20,7 +20,7 @@ def duck_rows(data_dir: str, sql: str):
 
 def _norm(v):
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+        return None if math.isnan(v) else round(float(f"{v:.12g}"), 9)  # sums differ in their last digits
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, datetime.datetime) and v.tzinfo is not None:

@@ -5,7 +5,17 @@ import os
 import pytest
 
 from shelfshare import jobs
-from shelfshare.operators import brands_sql, mart_sql, models_sql, quality_sql, shares_sql, weeks_sql
+from shelfshare.operators import (
+    brands_sql,
+    corrections_sql,
+    mart_sql,
+    models_sql,
+    quality_sql,
+    revenue_sql,
+    shares_sql,
+    trends_sql,
+    weeks_sql,
+)
 from tests.reference import duck_rows, normalized
 
 CASES = {
@@ -58,6 +68,13 @@ CASES = {
     "publish_week_replace": mart_sql.PUBLISH_WEEK_SQL,
     "publish_history_backfill": mart_sql.PUBLISH_HISTORY_SQL,
     "republish_stale_weeks": mart_sql.REPUBLISH_STALE_WEEKS_SQL,
+    "retract_redelivered_files": corrections_sql.RETRACT_REDELIVERED_FILES_SQL,
+    "missed_brand_spellings": corrections_sql.MISSED_BRAND_SPELLINGS_SQL,
+    "share_restatements": corrections_sql.SHARE_RESTATEMENTS_SQL,
+    "revenue_change_breakdown": revenue_sql.REVENUE_CHANGE_BREAKDOWN_SQL,
+    "share_history_rolling": trends_sql.SHARE_HISTORY_ROLLING_SQL,
+    "price_band_share": revenue_sql.PRICE_BAND_SHARE_SQL,
+    "share_year_to_date": trends_sql.SHARE_YEAR_TO_DATE_SQL,
 }
 
 

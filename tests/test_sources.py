@@ -2,15 +2,17 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfshare.operators.weeks import Periods
 from shelfshare.plans import publish
 from shelfshare.sources import JdbcReportingTable, MissingColumnError, ParquetReportingTable, conform_online
-from shelfshare.sources.feeds import offline_table, online_table, split_unreadable_weeks, tag_source
+from shelfshare.sources.feeds import split_unreadable_weeks, tag_source
 from shelfshare.sources.schemas import MART_SCHEMA
 from shelfshare.sources.sink import ConcurrentChangeError
 from shelfshare.sources.versions import TableVersions
+from shelfshare.spec import ReportSpec
 from tests.golden import SPEC, feeds
 
 
@@ -147,18 +149,31 @@ def test_rows_without_a_week_are_stored_and_replaced(spark, scratch):
 
 
 def test_publish_from_catalog_tables(spark, scratch):
-    for name, feed in zip(("sales_online", "sales_stores"), feeds(spark)):
-        feed.write.parquet(os.path.join(scratch, name))
-        spark.catalog.createTable(name, os.path.join(scratch, name), "parquet")
+    other = ReportSpec("TV", ("A",), ("P1",), top_n=3, write_time=1)
+    specs = [SPEC, other]
+    spark.sql(f"CREATE DATABASE sales_test LOCATION '{scratch}/db'")
+    for name, feed in zip(("online", "stores"), feeds(spark)):
+        extra = feed.withColumn("added", F.lit(1)).select("added", *reversed(feed.columns))
+        extra.write.option("path", os.path.join(scratch, name)).saveAsTable(f"sales_test.{name}")
     try:
         table = ParquetReportingTable(os.path.join(scratch, "mart"))
-        by_name = publish.publish_week(
-            spark, online_table(spark, "sales_online"), offline_table(spark, "sales_stores"), [SPEC], table)
-        direct = publish.publish_week(spark, *feeds(spark), [SPEC], table)
+        table.append(mart(spark, "16W01", ["up"]))
+        by_name = publish.publish_week_from_catalog(
+            spark, "sales_test.online", "sales_test.stores", specs, table, view_name="catalog_models")
+        assert table.read(spark).count() == by_name.count() + 1
+        direct = publish.publish_week(spark, *feeds(spark), specs, table)
         assert sorted(map(str, by_name.collect())) == sorted(map(str, direct.collect()))
+        named = spark.sql("SELECT category, brand, model, brand_rank FROM catalog_models").collect()
+        rows = by_name.where("line = 'up_model'").select("category", "brand", "model", "modelRanking").collect()
+        assert {r.category for r in named} == {"AC", "TV"} and sorted(map(tuple, named), key=str) == sorted(map(tuple, rows), key=str)
+        with pytest.raises(Exception, match="sales_test.*nowhere"):
+            publish.publish_week_from_catalog(spark, "sales_test.nowhere", "sales_test.stores", specs, table)
+        with pytest.raises(MissingColumnError, match="ec"):
+            publish.publish_week_from_catalog(spark, "sales_test.stores", "sales_test.stores", specs, table)
     finally:
-        for name in ("sales_online", "sales_stores"):
-            spark.sql(f"DROP TABLE {name}")  # external: the files stay
+        for name in ("online", "stores"):
+            spark.sql(f"DROP TABLE sales_test.{name}")  # external: the files stay
+        spark.sql("DROP DATABASE sales_test")
 
 
 def test_online_model_report_by_view_name(spark, scratch):

@@ -20,8 +20,9 @@ def test_prior_year_week_rules(spark):
 def test_driver_prior_label_agrees():
     assert prior_year_label("00W05") == "99W05"
     assert prior_year_label("27W9") == "26W9"
+    assert prior_year_label(" 7W20") == "06W20"
     with pytest.raises(ValueError):
-        prior_year_label(" 27W18")
+        prior_year_label("x7W20")
 
 
 def test_readable_and_canonical(spark):
