@@ -91,10 +91,9 @@ def load_weekly_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_unreadable_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside rows whose week label can never be reported; return the quarantine table."""
-    sales = load_weekly_sources(spark, data_dir)
-    path = fresh_path(spark, "quarantine")
-    feeds.quarantine_unreadable_weeks(sales, path)
+    """Write rows whose week label can never be reported to one table, the others to another; return the first."""
+    path, readable = fresh_path(spark, "quarantine"), fresh_path(spark, "readable")
+    feeds.quarantine_unreadable_weeks(load_weekly_sources(spark, data_dir), path, readable)
     return spark.read.parquet(path)
 
 

@@ -150,3 +150,15 @@ sets AS (
 SELECT source, batch_id, original_batch_id, CAST(rows AS BIGINT) AS rows
 FROM sets WHERE members > 1 AND batch_id <> original_batch_id
 """
+
+MODEL_LAUNCHES_SQL = """
+WITH tracked AS (SELECT DISTINCT category, unnest(brands) AS brand FROM report_specs),
+sales AS (
+  SELECT category, brand, model, volume, loaded_at AS online_since, NULL::TIMESTAMPTZ AS store_since FROM online_weekly
+  UNION ALL SELECT category, brand, model, volume, NULL, loaded_at FROM offline_weekly)
+SELECT category, brand, model, (category, brand) IN (SELECT (category, brand) FROM tracked) AS tracked,
+       min(online_since) AS online_since, min(store_since) AS store_since
+FROM sales
+WHERE volume > 0 AND brand IS NOT NULL AND model IS NOT NULL AND category IN (SELECT category FROM report_specs)
+GROUP BY category, brand, model
+"""

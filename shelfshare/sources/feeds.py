@@ -133,8 +133,8 @@ def split_unreadable_weeks(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return passed, quarantined
 
 
-def quarantine_unreadable_weeks(sales: DataFrame, quarantine_path: str) -> DataFrame:
-    """Append the rows with unusable week labels to a quarantine table; return the others."""
+def quarantine_unreadable_weeks(sales: DataFrame, quarantine_path: str, readable_path: str) -> None:
+    """Write the rows with unusable week labels to one table and all others, unchanged, to another."""
     passed, quarantined = split_unreadable_weeks(sales)
-    quarantined.write.mode("append").parquet(quarantine_path)
-    return passed
+    quarantined.write.parquet(quarantine_path)
+    passed.write.parquet(readable_path)

@@ -5,11 +5,14 @@ import os
 import tempfile
 from decimal import Decimal
 
+import pytest
+
 from shelfshare.operators import quality
 from shelfshare.operators import shares as share_ops
 from shelfshare.operators.weeks import Periods, resolve_reporting_week
 from shelfshare.sources.feeds import conform_offline, conform_online, load_weekly_sources
 from shelfshare.sources.schemas import OFFLINE_SCHEMA, ONLINE_SCHEMA
+from shelfshare.sources.versions import TableVersions
 from shelfshare.streaming import totals
 from tests.golden import SPEC
 from tests.reference import normalized
@@ -90,3 +93,41 @@ def test_streamed_online_share_equals_the_batch_report(spark):
     # A: 10 of 90 units now, 5 of 25 a year earlier (the late B row counts).
     assert abs(shares["A"]["share"] - 10 / 90) < 1e-12
     assert abs(shares["A"]["share_yoy"] - (10 / 90 - 0.2)) < 1e-12
+
+
+def test_merging_changes_no_result_across_restarts_and_replays(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="stream-")
+    dirs = [os.path.join(root, name) for name in ("on", "off", "out", "ckpt")]
+    on_dir, off_dir, out, ckpt = dirs
+    expected = []
+    for i in range(len(DELIVERIES)):
+        _land(spark, on_dir, i)
+        _land(spark, off_dir, i, with_ec=False)
+        if i == 1:  # a stop after the result is written, before the batch counts as done
+            with monkeypatch.context() as patch:
+                patch.setattr(totals, "merge_results", lambda *_: 1 / 0)
+                query = totals.start_weekly_totals_stream(spark, *dirs, merge_after=1)
+                with pytest.raises(Exception, match="division by zero"):
+                    query.awaitTermination()
+        _run(totals.start_weekly_totals_stream(spark, *dirs, max_files_per_trigger=1, merge_after=3 if i == 2 else 100))
+        before = normalized(totals.weekly_totals(spark, out).collect())
+        totals.merge_results(spark, out, totals.TOTAL_KEYS)
+        assert len(TableVersions(spark, out).latest()[1]) == 1
+        assert normalized(totals.weekly_totals(spark, out).collect()) == before
+        expected.append(before)
+    batch = quality.weekly_market_totals(load_weekly_sources(
+        conform_online(_all(spark)), conform_offline(_all(spark, with_ec=False))))
+    assert expected[-1] == normalized(batch.select(*totals.TOTAL_KEYS, "rows", "units", "revenue").collect())
+
+
+def test_model_launches_are_the_first_sales_whatever_arrives_when(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    on_dir, off_dir, out, ckpt = (os.path.join(root, name) for name in ("on", "off", "out", "ckpt"))
+    assert totals.model_launches(spark, out, [SPEC]).collect() == []
+    for i in (2, 0):
+        _land(spark, on_dir, i)
+        _land(spark, off_dir, min(i, 1), with_ec=False)
+        _run(totals.start_model_launches_stream(spark, on_dir, off_dir, [SPEC], out, ckpt, merge_after=1))
+    first, second, third = (datetime.datetime(2027, 5, 20) + datetime.timedelta(days=40 * i) for i in range(3))
+    got = {(r.brand, r.model): (r.tracked, r.online_since, r.store_since) for r in totals.model_launches(spark, out, [SPEC]).collect()}
+    assert got == {("A", "a1"): (True, first, first), ("X", "x1"): (False, first, first), ("B", "b1"): (True, third, second)}
