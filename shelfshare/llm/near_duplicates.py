@@ -31,9 +31,8 @@ from shelfshare.llm.components import components
 from shelfshare.llm.tables import saved
 from shelfshare.llm.words import Words, mix, shingles, slices
 
-SAMPLES = 128
-SKETCH_WORDS = 4  # of 64 bits each
-BAND_ROWS = 4
+SAMPLES = 192
+SKETCH_WORDS = 8  # of 64 bits each
 PARITY_WORDS = 16  # of 64 bits each
 # Chance that a pair just at the threshold shares no band, or that its sketches differ too much.
 MISS = 1e-6
@@ -46,12 +45,20 @@ _seeds = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64)).astype(np.uint32).r
 _FLIP, _FACTOR = _seeds[0], _seeds[1] | np.uint32(1)
 
 
-def bands_for(similarity: float) -> int:
-    """Bands needed for a pair at ``similarity`` to share one but for a chance of ``MISS``."""
-    bands = math.ceil(math.log(MISS) / math.log1p(-similarity**BAND_ROWS))
-    if bands * BAND_ROWS > SAMPLES:
+def band_shape(similarity: float) -> tuple[int, int]:
+    """How many bands, and samples in each, let a pair at ``similarity`` share a band but for a chance of ``MISS``.
+
+    Of the shapes that ``SAMPLES`` suffice for, this is the one with the longest bands: fewest unrelated texts share those.
+    """
+    best = None
+    for rows in range(1, SAMPLES + 1):
+        bands = math.ceil(math.log(MISS) / math.log1p(-similarity**rows)) if similarity < 1 else 1
+        if bands * rows > SAMPLES:
+            break
+        best = bands, rows
+    if best is None:
         raise ValueError(f"similarity {similarity} needs more than {SAMPLES} samples")
-    return bands
+    return best
 
 
 def sketch_limit(similarity: float) -> int:
@@ -96,7 +103,7 @@ def bits_apart(a: str, b: str, words: int) -> Column:
     return sum(F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(words))
 
 
-def _sketches(shingle_size: int, bands: int):
+def _sketches(shingle_size: int, bands: int, band_rows: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             words = Words(batch.column("text"), lower=True)
@@ -114,9 +121,9 @@ def _sketches(shingle_size: int, bands: int):
                 parity[row] = parities(own, PARITY_WORDS)
                 samples = min_hashes((own >> np.uint64(32)).astype(np.uint32))
                 sketches[row] = odd_sketch(samples)
-                grouped = samples[:bands * BAND_ROWS].astype(np.uint64).reshape(bands, BAND_ROWS)
+                grouped = samples[:bands * band_rows].astype(np.uint64).reshape(bands, band_rows)
                 key = np.arange(bands, dtype=np.uint64)
-                for k in range(BAND_ROWS):
+                for k in range(band_rows):
                     key = mix(key ^ grouped[:, k]) + np.uint64(k + 1)
                 keys[row] = key.view(np.int64)
             lists = [pa.FixedSizeListArray.from_arrays(pa.array(x.ravel()), x.shape[1]).cast(pa.list_(pa.int64()))
@@ -266,7 +273,7 @@ def near_duplicates(docs: DataFrame, shingle_size: int = 5, similarity: float =
     exact = Fraction(str(similarity))
     docs = docs.select("doc_id", "text")
     sketched = saved(docs.mapInArrow(
-        _sketches(shingle_size, bands_for(similarity)),
+        _sketches(shingle_size, *band_shape(similarity)),
         "doc_id long, n_shingles long, set_key array<long>, sketch array<long>, parity array<long>, bands array<long>"), "sketches")
 
     # Equal sets are one node, named by its smallest doc_id.
