@@ -25,6 +25,8 @@ BACKOFF = 0.4
 MIN_COUNT = 2
 # Text of one group of documents; a longer document is a group with others by chance only.
 GROUP_BYTES = 8 << 20
+# A bucket holds the n-grams of about so many groups.
+GROUPS_A_BUCKET = 4
 
 
 def _grams(column: pa.Array) -> tuple[Words, list[np.ndarray]]:
@@ -77,20 +79,21 @@ def ngram_scores(docs: DataFrame, min_count: int = MIN_COUNT, group_bytes: int =
     groups = math.ceil(size / group_bytes) or 1
     grouped = docs.withColumn("group", F.pmod(F.xxhash64("doc_id", "text"), F.lit(groups)).cast("int"))
 
-    def ask(table: pa.Table) -> pa.Table:
-        _, every = _grams(_column(table, "text"))
+    buckets = math.ceil(groups / GROUPS_A_BUCKET)
+
+    def asked(texts: pa.Table, orders: dict[int, np.ndarray]) -> pa.Table:
+        """A row for each bucket that holds some of these n-grams; 0 is none."""
         rows = []
-        for order, grams in enumerate(every, 1):
+        for order, grams in orders.items():
             distinct, n = np.unique(grams[grams != 0], return_counts=True)
-            bucket = ((distinct >> np.uint64(32)) * np.uint64(groups) >> np.uint64(32)).astype(np.int64)
-            cuts = np.searchsorted(bucket, np.arange(groups + 1))
-            rows += [(table.column("group")[0].as_py(), order, b, _packed(np.diff(distinct[low:high], prepend=np.uint64(0))),
+            bucket = ((distinct >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+            cuts = np.searchsorted(bucket, np.arange(buckets + 1))
+            rows += [(texts.column("group")[0].as_py(), order, b, _packed(np.diff(distinct[low:high], prepend=np.uint64(0))),
                       _packed(n[low:high].astype(np.uint32)))
                      for b, (low, high) in enumerate(zip(cuts, cuts[1:])) if high > low]
-        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, asked_types)], asked_names)
-
-    asked_names = ["group", "order", "bucket", "grams", "counts"]
-    asked_types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        types = [pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+        return pa.table([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 5, types)],
+                        ["group", "order", "bucket", "grams", "counts"])
 
     def add_up(table: pa.Table) -> pa.Table:
         grams = [np.cumsum(_unpacked(x.as_buffer(), np.uint64)) for x in table.column("grams")]
@@ -101,19 +104,38 @@ def ngram_scores(docs: DataFrame, min_count: int = MIN_COUNT, group_bytes: int =
         answers = pa.array([_packed(total[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary())
         return table.select(["group", "order", "bucket"]).append_column("counts", answers)
 
-    counted = grouped.groupBy("group").applyInArrow(ask, "group int, order int, bucket int, grams binary, counts binary")
-    counted = counted.groupBy("order", "bucket").applyInArrow(add_up, "group int, order int, bucket int, counts binary")
+    def found(grams: np.ndarray, counts: pa.Table, order: int) -> np.ndarray:
+        """How often the corpus has each of ``grams``, from the buckets' answers to ``asked``; 0 for none."""
+        own = sorted((b, n) for o, b, n in zip(*(counts.column(c).to_pylist() for c in ("order", "bucket", "counts"))) if o == order)
+        total = np.zeros(len(grams))
+        if own:
+            _, which = np.unique(grams[grams != 0], return_inverse=True)
+            total[grams != 0] = np.concatenate([_unpacked(n, np.uint32) for _, n in own])[which]
+        return total
+
+    def likely_triples(every: list[np.ndarray], counts: pa.Table) -> np.ndarray:
+        """The triples whose pairs are both in the table; no other triple can be."""
+        known = found(every[1], counts, 2) >= min_count
+        return np.where(known & np.concatenate([[False], known[:-1]])[:len(known)], every[2], np.uint64(0))
+
+    def ask(texts: pa.Table) -> pa.Table:
+        _, every = _grams(_column(texts, "text"))
+        return asked(texts, {1: every[0], 2: every[1]})
+
+    def ask_triples(texts: pa.Table, counts: pa.Table) -> pa.Table:
+        _, every = _grams(_column(texts, "text"))
+        return asked(texts, {3: likely_triples(every, counts)})
+
+    by_group = grouped.groupBy("group")
+    question, answer = "group int, order int, bucket int, grams binary, counts binary", "group int, order int, bucket int, counts binary"
+    shorter = by_group.applyInArrow(ask, question).groupBy("order", "bucket").applyInArrow(add_up, answer)
+    triples = by_group.cogroup(shorter.groupBy("group")).applyInArrow(ask_triples, question)
+    counted = shorter.unionByName(triples.groupBy("order", "bucket").applyInArrow(add_up, answer))
 
     def score(texts: pa.Table, counts: pa.Table) -> pa.Table:
         words, every = _grams(_column(texts, "text"))
-        total = []
-        for order, grams in enumerate(every, 1):
-            own = sorted((b, n) for o, b, n in zip(*(counts.column(c).to_pylist() for c in ("order", "bucket", "counts"))) if o == order)
-            _, which = np.unique(grams[grams != 0], return_inverse=True)
-            total.append(np.zeros(len(grams)))
-            if own:
-                total[-1][grams != 0] = np.concatenate([_unpacked(n, np.uint32) for _, n in own])[which]
-        alone, two, three = total
+        alone, two = found(every[0], counts, 1), found(every[1], counts, 2)
+        three = found(likely_triples(every, counts), counts, 3)
         word_before, pair_before = (np.maximum(np.concatenate([[1.0], x[:-1]])[:len(x)], 1) for x in (alone, two))
         after_one = np.where(every[1] != 0, BACKOFF, 1.0) * alone
         seen = two >= min_count
@@ -126,7 +148,7 @@ def ngram_scores(docs: DataFrame, min_count: int = MIN_COUNT, group_bytes: int =
         return pa.table([_column(texts, "doc_id"), pa.array(words.counts), pa.array(sums[high] - sums[low]),
                          pa.array((backed[high] - backed[low]).astype(np.int64))], ["doc_id", "n_words", "log_sum", "n_single"])
 
-    scored = saved(grouped.groupBy("group").cogroup(counted.groupBy("group")).applyInArrow(
+    scored = saved(by_group.cogroup(counted.groupBy("group")).applyInArrow(
         score, "doc_id long, n_words long, log_sum double, n_single long"), "scores")
     # Words scored alone are still to be divided by the number of all words.
     every = scored.agg(F.sum("n_words")).first()[0] or 1
