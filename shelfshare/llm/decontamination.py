@@ -28,23 +28,18 @@ MIN_COVERAGE = 0.6
 BLOCK_WORDS = 2_000_000
 
 
-def tiles(item_at: np.ndarray, text_at: np.ndarray, size: int) -> list[tuple[int, int, int]]:
-    """Greedy string tiling from seeds: runs of ``size`` words equal at ``item_at[i]`` and ``text_at[i]``.
+def tiles(item_at: np.ndarray, text_at: np.ndarray, length: np.ndarray, size: int, item_words: int) -> list[tuple[int, int, int]]:
+    """Greedy string tiling from all longest matches: ``length[i]`` words equal at ``item_at[i]`` and ``text_at[i]``.
 
-    Returns (place in the item, place in the text, words) of each tile, the longest first, ties by place in
-    the text.  No word of either side is in two tiles.
+    Returns (place in the item, place in the text, words) of each tile of ``size`` words or more, the longest first,
+    ties by place in the text.  No word of either side is in two tiles.  ``item_words`` is the item's length.
     """
-    shift = text_at - item_at
-    order = np.lexsort((item_at, shift))
-    item_at, shift = item_at[order], shift[order]
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(item_at) != 1) | (np.diff(shift) != 0)]))
-    lengths = np.diff(np.concatenate([new, [len(item_at)]])) + size - 1
-    matches = [(-int(n), int(item_at[k] + shift[k]), int(item_at[k])) for n, k in zip(lengths, new)]
+    matches = list(zip((-length).tolist(), text_at.tolist(), item_at.tolist()))
     heapq.heapify(matches)
     in_item: set[int] = set()
     in_text: set[int] = set()
     found = []
-    while matches:
+    while matches and item_words - len(in_item) >= size:
         n, text, item = heapq.heappop(matches)
         free = [k for k in range(-n) if item + k not in in_item and text + k not in in_text]
         if len(free) == -n:
@@ -65,8 +60,15 @@ def _words(column: pa.Array) -> Words:
     return Words(column, lower=True, separators=PUNCTUATION, characters=True)
 
 
+def _neighbours(words: Words, hashes: np.ndarray, row: np.ndarray, place: np.ndarray, step: int, edge: int) -> np.ndarray:
+    """The hash of the word ``step`` words from ``place`` in each row; ``edge`` where the row has none."""
+    at = words.first[row] + place + step
+    inside = (at >= words.first[row]) & (at < words.first[row + 1])
+    return np.where(inside, hashes[np.where(inside, at, 0)], np.uint64(edge))
+
+
 class _Seeds:
-    """Runs of ``size`` words of the items sorted by hash, and a bitmap that most other hashes miss.
+    """Runs of ``size`` words of the items, and a bitmap that most other hashes miss.
 
     Those of fewer than ``MIN_MATCH`` words are whole items.
     """
@@ -76,21 +78,52 @@ class _Seeds:
         item = np.repeat(np.arange(len(at) - 1), np.diff(at))
         place = np.arange(len(runs)) - at[item]
         whole = words.counts[item] >= size if size == MIN_MATCH else words.counts[item] == size
-        order = np.argsort(runs[whole], kind="stable")
-        self.size, self.seeds, self.item, self.place = size, runs[whole][order], item[whole][order], place[whole][order]
+        self.size, self.item, self.place = size, item[whole], place[whole]
+        self.seeds, self.run = np.unique(runs[whole], return_inverse=True)
         self.bits = np.zeros(1 << 22, bool)
         self.bits[self.seeds >> np.uint64(42)] = True
-
-    def find(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Row, item, place in the row and place in the item of each seed that a row has."""
+        # Seeds in order of their run and the word before it, and in order of their run and the word behind it.
+        self.sides = [self._side(_neighbours(words, hashes, self.item, self.place, step, 0)) for step in (-1, size)]
+
+    def _side(self, neighbour: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        known, which = np.unique(neighbour, return_inverse=True)
+        key = self.run * (len(known) + 1) + which
+        order = np.argsort(key, kind="stable")
+        return known, key[order], order
+
+    def _unlike(self, side: int, run: np.ndarray, neighbour: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (text place, seed) of equal runs whose neighbouring words on this side differ."""
+        known, keys, order = self.sides[side]
+        which = np.searchsorted(known, neighbour)
+        which[(which == len(known)) | (known[np.minimum(which, len(known) - 1)] != neighbour)] = len(known)
+        first = run * (len(known) + 1)
+        low, same, other, high = (np.searchsorted(keys, k) for k in (first, first + which, first + which + 1, first + len(known) + 1))
+        low, high = np.concatenate([low, np.minimum(other, high)]), np.concatenate([same, high])
+        spot, times = np.tile(np.arange(len(run)), 2), high - low
+        seed = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times - low, times)
+        return np.repeat(spot, times), order[seed]
+
+    def find(self, words: Words, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Row, item, place in the row, place in the item and words of each longest match.
+
+        A match starts where the words before differ and ends where those behind differ.  Only these places are listed,
+        so that words repeated all over a text and an item do not fill the memory.
+        """
         runs, at = shingles(hashes, words.first, self.size)
         near = np.flatnonzero(self.bits[runs >> np.uint64(42)])
-        low, high = (np.searchsorted(self.seeds, runs[near], side) for side in ("left", "right"))
-        near, low, times = near[high > low], low[high > low], (high - low)[high > low]
-        spot = np.repeat(near, times)
-        seed = np.arange(len(spot)) - np.repeat(np.cumsum(times) - times - low, times)
-        row = np.searchsorted(at, spot, "right") - 1
-        return row, self.item[seed], spot - at[row], self.place[seed]
+        run = np.minimum(np.searchsorted(self.seeds, runs[near]), len(self.seeds) - 1)
+        equal = self.seeds[run] == runs[near]
+        near, run = near[equal], run[equal]
+        row = np.searchsorted(at, near, "right") - 1
+        place = near - at[row]
+        ends = []
+        for side, step in enumerate((-1, self.size)):
+            spot, seed = self._unlike(side, run, _neighbours(words, hashes, row, place, step, 1))
+            found = row[spot], self.item[seed], place[spot] - self.place[seed], place[spot]
+            order = np.lexsort(found[::-1])
+            ends.append([x[order] for x in found])
+        (row, item, shift, start), (*_, last) = ends
+        return row, item, start, start - shift, last - start + self.size
 
 
 class _Items:
@@ -107,25 +140,19 @@ class _Items:
         words = _words(column)
         hashes = words.hashes()
         for seeds in self.seeds:
-            row, item, text_at, item_at = seeds.find(words, hashes)
+            row, item, text_at, item_at, length = seeds.find(words, hashes)
             if seeds.size < MIN_MATCH:
                 yield from ((k, i, 1.0, 1) for k, i in np.unique(np.stack([row, item], 1), axis=0).tolist())
-            elif len(row):
-                yield from self._tiled(row, item, text_at, item_at, min_coverage)
-
-    def _tiled(self, row: np.ndarray, item: np.ndarray, text_at: np.ndarray, item_at: np.ndarray,
-               min_coverage: float) -> Iterator[tuple[int, int, float, int]]:
-        order = np.lexsort((item, row))
-        row, item, text_at, item_at = row[order], item[order], text_at[order], item_at[order]
-        ends = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0)) + 1
-        for start, end in zip([0, *ends], [*ends, len(row)]):
-            size = int(self.sizes[item[start]])
-            if len(np.unique(item_at[start:end])) + (MIN_MATCH - 1) * (end - start) < min_coverage * size:
-                continue  # even apart from one another, these seeds cover too little
-            own = tiles(item_at[start:end], text_at[start:end], MIN_MATCH)
-            coverage = sum(n for *_, n in own) / size
-            if coverage >= min_coverage:
-                yield int(row[start]), int(item[start]), coverage, len(own)
+                continue
+            ends = np.flatnonzero((np.diff(row) != 0) | (np.diff(item) != 0)) + 1
+            for start, end in zip([0, *ends], [*ends, len(row)] if len(row) else []):
+                size, own = int(self.sizes[item[start]]), slice(start, end)
+                if length[own].sum() < min_coverage * size:
+                    continue  # even apart from one another, these matches cover too little
+                found = tiles(item_at[own], text_at[own], length[own], MIN_MATCH, size)
+                coverage = sum(n for *_, n in found) / size
+                if coverage >= min_coverage:
+                    yield int(row[start]), int(item[start]), coverage, len(found)
 
 
 def _blocks(items: DataFrame) -> Iterator[_Items]:

@@ -217,11 +217,18 @@ def drop_unidentified(docs: DataFrame, model: LanguageModel | None, min_score: f
     """The rows of ``docs``, all columns as they are, whose language is known with ``min_score`` or more.
 
     Texts that fit their likeliest language far worse than the labelled texts do are in none that the model knows.
+    Without a model (no document has a label), every text with a letter stays.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches) if sent.value else ():
-            yield batch.filter(pa.array(sent.value.knows(batch.column("text"), min_score)))
+        for batch in slices(batches):
+            text = batch.column("text")
+            if sent.value:
+                yield batch.filter(pa.array(sent.value.knows(text, min_score)))
+            else:
+                points, at = letters(text)
+                before = np.concatenate([[0], np.cumsum(points != 0)])
+                yield batch.filter(pa.array(np.diff(before[at]) > 0))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -34,6 +35,9 @@ CLASSES = (
 )
 # Words, and words and numbers with separators between them as in addresses, are no secrets.
 _WORDS = re.compile(r"(?=[^A-Za-z]*[A-Za-z])[/_=-]*+(?:(?:[A-Za-z]++|[0-9]++)(?:[/_=-]++|\Z))*+")
+# Letters without a break are random if neither case is rare: words joined by capitals have fewer of those.
+_LETTERS = re.compile(rf"[A-Za-z]{{{WINDOW},}}")
+RARE_CASE = 0.3
 # Strings that look random and are none: UUIDs, alphabets, documented examples.  What stands beside them is still scanned.
 ALLOWED = (
     r"(?<![0-9A-Za-z])[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}(?![0-9A-Za-z])",
@@ -80,22 +84,63 @@ def _beside(allowed: re.Pattern, run: str) -> Iterator[tuple[int, int]]:
     yield at, len(run)
 
 
+class _Taken:
+    """Spans of a text that do not overlap, kept in order."""
+
+    def __init__(self, spans: Sequence[tuple[int, int]]) -> None:
+        self.starts: list[int] = []
+        self.ends: list[int] = []
+        for a, b in sorted(spans):
+            if self.ends and a < self.ends[-1]:
+                self.ends[-1] = max(self.ends[-1], b)
+            else:
+                self.starts.append(a)
+                self.ends.append(b)
+
+    def meets(self, a: int, b: int) -> bool:
+        """Whether a span has a character of ``text[a:b]``."""
+        next_one = bisect_right(self.ends, a)
+        return next_one < len(self.starts) and self.starts[next_one] < b
+
+    def covers(self, a: int, b: int) -> bool:
+        """Whether one span has all of ``text[a:b]``."""
+        next_one = bisect_right(self.ends, a)
+        return next_one < len(self.starts) and self.starts[next_one] <= a and b <= self.ends[next_one]
+
+    def add(self, a: int, b: int) -> None:
+        at = bisect_left(self.starts, a)
+        self.starts.insert(at, a)
+        self.ends.insert(at, b)
+
+
+def _written(text: str, a: int, b: int) -> bool:
+    """Whether ``text[a:b]`` looks like words and numbers."""
+    if not _WORDS.fullmatch(text, a, b):
+        return False
+    for run in _LETTERS.finditer(text, a, b):
+        capitals = sum(map(str.isupper, run[0])) / len(run[0])
+        if RARE_CASE <= capitals <= 1 - RARE_CASE:
+            return False
+    return True
+
+
 def secret_spans(text: str, allowed: re.Pattern) -> list[tuple[int, int, str]]:
     """(start, end, kind) of everything found in ``text``: assign, access and hex by form, entropy beyond them."""
     found = [(*m.span(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= MIN_VALUE]
     found += [(*m.span(), "access") for m in _ACCESS.finditer(text) if len(m[0]) >= MIN_ACCESS]
     found += [(*m.span(), "hex") for m in _HEX.finditer(text)]
-    known = sorted(found)
+    taken = _Taken([(a, b) for a, b, _ in found])
     extra: list[tuple[int, int]] = []
     for m in _CANDIDATE.finditer(text):
-        if _WORDS.fullmatch(m[0]) or any(a <= m.start() and m.end() <= b for a, b, _ in known):
+        if _written(text, *m.span()) or taken.covers(*m.span()):
             continue
         for start, end in _beside(allowed, m[0]):
             for _, chars, limit in CLASSES:
                 for run in chars.finditer(m[0], start, end):
                     for a, b in random_spans(run[0], limit):
                         a, b = a + m.start() + run.start(), b + m.start() + run.start()
-                        if not _WORDS.fullmatch(text, a, b) and not any(x < b and a < y for x, y, *_ in [*known, *extra]):
+                        if not _written(text, a, b) and not taken.meets(a, b):
+                            taken.add(a, b)
                             extra.append((a, b))
     return found + [(a, b, "entropy") for a, b in extra]
 
