@@ -27,13 +27,14 @@ def _without_copies(docs: DataFrame, groups: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drops documents without text in a language that the labelled ones teach."""
+    """Drops documents without text in a language that the labelled ones teach; without any label, those without letters."""
     return drop_unidentified(docs, fit_language_model(docs))
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the latest of the documents with the same text; repeated rows become one."""
-    return _without_copies(docs, exact_duplicates(docs)).dropDuplicates(["doc_id", "text"])
+    """Keeps the latest of the documents with the same text; repeated rows of one document become one."""
+    named = _without_copies(docs.where("doc_id IS NOT NULL"), exact_duplicates(docs)).dropDuplicates(["doc_id", "text"])
+    return named.unionByName(docs.where("doc_id IS NULL"))
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
