@@ -26,7 +26,9 @@ MIN_COUNT = 2
 # Text of one group of documents; a longer document is a group with others by chance only.
 GROUP_BYTES = 8 << 20
 # A bucket holds the n-grams of about so many groups.
-GROUPS_A_BUCKET = 4
+GROUPS_A_BUCKET = 2
+# Upper bits kept of an n-gram's hash.  Of 10**13 different n-grams, one in 7,000 then shares its hash with another.
+HASH_BITS = 56
 
 
 def _grams(column: pa.Array) -> tuple[Words, list[np.ndarray]]:
@@ -43,7 +45,8 @@ def _grams(column: pa.Array) -> tuple[Words, list[np.ndarray]]:
         for k in range(n - 1):
             runs[words.first[:-1][words.counts > k] + k] = 0
         grams.append(runs)
-    return words, grams
+    lower = np.uint64((1 << (64 - HASH_BITS)) - 1)
+    return words, [g & ~lower for g in grams]
 
 
 def _packed(numbers: np.ndarray) -> bytes:
