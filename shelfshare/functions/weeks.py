@@ -23,10 +23,14 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfshare.functions.text import narrow
+
 # An integer written in ASCII digits, with an optional sign.
 _INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Exactly yyWww with a week from 01 to 53.
 _CANONICAL_LABEL = r"^[0-9]{2}W(0[1-9]|[1-4][0-9]|5[0-3])\z"
+# The same with a full year, another separator or a week of one digit; a prefix of 20 is dropped.
+_REPAIRABLE_LABEL = r"^(?:20)?([0-9]{2})[Ww-](0?[1-9]|[1-4][0-9]|5[0-3])\z"
 # Upper bound for "the rest of the string" in substring().
 _REST = 1 << 30
 
@@ -62,6 +66,13 @@ def is_canonical(week: Column | str) -> Column:
     return F.coalesce(_as_col(week).rlike(_CANONICAL_LABEL), F.lit(False))
 
 
+def repaired_week(week: Column | str) -> Column:
+    """The canonical form of labels such as `` 2027w9`` or ``27-09`` (``27W09``); NULL for all that cannot be repaired."""
+    label = narrow(_as_col(week))
+    number = F.lpad(F.regexp_extract(label, _REPAIRABLE_LABEL, 2), 2, "0")
+    return F.when(label.rlike(_REPAIRABLE_LABEL), F.concat(F.regexp_extract(label, _REPAIRABLE_LABEL, 1), F.lit("W"), number))
+
+
 def prior_year_week(week: Column | str, trim: bool = False) -> Column:
     """Label of the same week one year earlier.
 

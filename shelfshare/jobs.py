@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from shelfshare.operators import brands as brand_ops
 from shelfshare.operators import corrections
 from shelfshare.operators import models as model_ops
-from shelfshare.operators import quality, revenue
+from shelfshare.operators import forecast, prices, quality, regions, revenue
 from shelfshare.operators import shares as share_ops
 from shelfshare.operators import trends
 from shelfshare.operators import weeks as week_ops
@@ -37,6 +37,11 @@ LATENESS = "7 days"
 ROLLING_WEEKS = 4
 # Width of a price band, in the currency of the feeds.
 PRICE_BAND_WIDTH = 1000
+# A promotion is priced by more than this part below the median of the reporting week and so many weeks before it.
+PROMOTION_DISCOUNT = 0.1
+USUAL_PRICE_WEEKS = 12
+# Weeks to forecast, and to hold back for testing the forecast.
+FORECAST_WEEKS = 26
 
 
 def _path(data_dir: str, table: str) -> str:
@@ -194,6 +199,32 @@ def price_band_share(spark: SparkSession, data_dir: str, width: int = PRICE_BAND
     return revenue.price_band_share(spark, online, offline_feed(spark, data_dir), specs, periods, width)
 
 
+def promotion_prices(spark: SparkSession, data_dir: str, discount: float = PROMOTION_DISCOUNT,
+                     weeks: int = USUAL_PRICE_WEEKS) -> DataFrame:
+    """Units and prices of tracked brands' models on promotion and at their regular price."""
+    online = online_feed(spark, data_dir)
+    return prices.promotion_prices(spark, online, offline_feed(spark, data_dir), specs_of(spark, data_dir),
+                                   week_ops.resolve_reporting_week(online), discount, weeks)
+
+
+def channel_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Platform prices of tracked brands' models against their prices in stores."""
+    online, specs, periods = _weekly(spark, data_dir)
+    return prices.channel_price_gap(spark, online, offline_feed(spark, data_dir), specs, periods)
+
+
+def region_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tracked brands' units per region against those their overall share would give."""
+    online, specs, periods = _weekly(spark, data_dir)
+    return regions.region_gaps(spark, online, offline_feed(spark, data_dir), specs, periods)
+
+
+def sales_forecast(spark: SparkSession, data_dir: str, horizon: int = FORECAST_WEEKS) -> DataFrame:
+    """Tracked brands' weekly units to come, and a test of the forecast on as many past weeks."""
+    return forecast.sales_forecast(spark, online_feed(spark, data_dir), offline_feed(spark, data_dir),
+                                   specs_of(spark, data_dir), horizon)
+
+
 # --- effects of wrong and late deliveries ---------------------------------------------------
 
 def missed_brand_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -215,6 +246,15 @@ def retract_redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
         fresh_path(spark, "clean-feeds"))
 
 
+def clean_sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write both feeds with repaired week labels and brand names to new tables; return their rows."""
+    folder = fresh_path(spark, "clean-history")
+    corrections.clean_sales_history(online_feed(spark, data_dir), offline_feed(spark, data_dir), folder)
+    return quality.full_rows(spark.read.parquet(f"{folder}/online_weekly"), feeds.ONLINE).unionByName(
+        quality.full_rows(spark.read.parquet(f"{folder}/offline_weekly"), feeds.OFFLINE)).select(
+        "source", "batch_id", "week", "category", "brand", "model", "ec", "region", "volume", "amount", "loaded_at")
+
+
 # --- model reports --------------------------------------------------------------------------
 
 _TOP = ("category", "brand", "brand_rank", "model", "units")

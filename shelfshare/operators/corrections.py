@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfshare.functions.text import spelling_key
+from shelfshare.functions.weeks import repaired_week
 from shelfshare.operators.quality import full_rows, redelivered_files
 from shelfshare.session import stored
 from shelfshare.sources.feeds import OFFLINE, ONLINE, load_weekly_sources
@@ -119,3 +120,33 @@ def retract_redelivered_files(spark: SparkSession, online: DataFrame, offline: D
     return _marked_shares(spark, flagged, F.coalesce("copied", F.lit(False)), specs).select(
         "source", "category", "week", "brand", F.col("marked_units").alias("copied_units"), "share",
         F.col("share_without").alias("clean_share"))
+
+
+def _respelled_brands(rows: DataFrame) -> DataFrame:
+    """``brand, usual_brand`` for every spelling that is not the most frequent one of its name."""
+    names = (rows.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("n"))
+             .withColumn("key", spelling_key(F.col("brand"))))
+    usual = names.groupBy("key").agg(F.min_by("brand", F.struct(-F.col("n"), "brand")).alias("usual_brand"))
+    return names.join(usual, "key").where("brand != usual_brand").select("brand", "usual_brand")
+
+
+def clean_sales_history(online: DataFrame, offline: DataFrame, target_dir: str) -> None:
+    """Write both feeds with repaired week labels and one spelling per brand.
+
+    Labels such as `` 2027w9`` become ``27W09``.  Brand names that differ only
+    in width, A-Z case or outer spaces take the spelling with the most rows in
+    both feeds together, the first in code-point order among equals.  Other
+    columns and repeated rows stay as they are.
+
+    Three tables are written under ``target_dir``, which must not hold them
+    yet: ``online_weekly`` and ``offline_weekly``, in the feeds' own layout, and
+    ``set_aside`` with the rows whose week cannot be repaired, unchanged, and
+    their ``source``.
+    """
+    rows = full_rows(online, ONLINE).unionByName(full_rows(offline, OFFLINE))
+    respelled = stored(_respelled_brands(rows), "respelled-brands")
+    for source, feed in ((ONLINE, online), (OFFLINE, offline)):
+        clean = (feed.withColumn("week", repaired_week("week")).where(F.col("week").isNotNull())
+                 .join(respelled, "brand", "left").withColumn("brand", F.coalesce("usual_brand", "brand")))
+        clean.select(*feed.columns).write.parquet(f"{target_dir}/{source}_weekly")
+    rows.where(repaired_week("week").isNull()).write.parquet(f"{target_dir}/set_aside")

@@ -5,12 +5,15 @@ from shelfshare.operators.weeks_sql import LOAD_WEEKLY_SOURCES_SQL
 _TRACKED = "tracked AS (SELECT DISTINCT category, unnest(brands) AS brand FROM report_specs)"
 
 
-def _spelling_key(name: str) -> str:
+def _narrow(name: str) -> str:
     wide = "".join(chr(c) for c in range(0xFF01, 0xFF5F)) + "\u3000\u00a0"
     plain = "".join(chr(c) for c in range(0x21, 0x7F)) + "  "
+    return f"trim(translate({name}, '{wide}', '{plain.replace(chr(39), chr(39) * 2)}'), ' ')"
+
+
+def _spelling_key(name: str) -> str:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return (f"trim(translate(translate({name}, '{wide}', '{plain.replace(chr(39), chr(39) * 2)}'), "
-            f"'{upper}', '{upper.lower()}'), ' ')")
+    return f"translate({_narrow(name)}, '{upper}', '{upper.lower()}')"
 
 
 MISSED_BRAND_SPELLINGS_SQL = f"""
@@ -72,3 +75,18 @@ SELECT source, category, week, brand, copied_units,
        CAST(clean_units AS DOUBLE) / nullif(clean_total, 0) AS clean_share
 FROM brands JOIN market USING (source, category, week)
 """
+
+CLEAN_SALES_HISTORY_SQL = f"""
+WITH sales AS (
+  SELECT 'online' AS source, batch_id, week, category, brand, model, ec, region, volume, amount, loaded_at FROM online_weekly
+  UNION ALL
+  SELECT 'offline', batch_id, week, category, brand, model, NULL, region, volume, amount, loaded_at FROM offline_weekly),
+names AS (SELECT brand, {_spelling_key("brand")} AS name, count(*) AS n FROM sales WHERE brand IS NOT NULL GROUP BY ALL),
+usual AS (SELECT name, brand AS usual FROM names QUALIFY row_number() OVER (PARTITION BY name ORDER BY n DESC, brand) = 1),
+labels AS (SELECT week, regexp_extract({_narrow("week")}, '^(20)?([0-9][0-9])[Ww-]([0-9][0-9]?)$', ['century', 'yr', 'wn']) AS part
+           FROM (SELECT DISTINCT week FROM sales WHERE week IS NOT NULL))
+SELECT source, batch_id, part.yr || 'W' || lpad(part.wn, 2, '0') AS week, category, usual AS brand, model, ec, region,
+       volume, amount, loaded_at
+FROM sales JOIN labels USING (week) LEFT JOIN names USING (brand) LEFT JOIN usual USING (name)
+WHERE TRY_CAST(part.wn AS INTEGER) BETWEEN 1 AND 53
+"""

@@ -10,7 +10,9 @@ from shelfshare.operators import (
     corrections_sql,
     mart_sql,
     models_sql,
+    prices_sql,
     quality_sql,
+    regions_sql,
     revenue_sql,
     shares_sql,
     trends_sql,
@@ -75,6 +77,10 @@ CASES = {
     "share_history_rolling": trends_sql.SHARE_HISTORY_ROLLING_SQL,
     "price_band_share": revenue_sql.PRICE_BAND_SHARE_SQL,
     "share_year_to_date": trends_sql.SHARE_YEAR_TO_DATE_SQL,
+    "clean_sales_history": corrections_sql.CLEAN_SALES_HISTORY_SQL,
+    "promotion_prices": prices_sql.PROMOTION_PRICES_SQL,
+    "channel_price_gap": prices_sql.CHANNEL_PRICE_GAP_SQL,
+    "region_gaps": regions_sql.REGION_GAPS_SQL,
 }
 
 
