clean_sales_history: count brand spellings in one scan

Symptom: the job read both feeds twice before it wrote anything, to find each brand's usual spelling.
Evidence: the counts per spelling fed both sides of a join; one side dropped the count column, so Spark could not share the work and planned four file scans for two feeds.
Fix: the counts are made once, and a window over the spellings of a name picks the most frequent one; the window holds distinct spellings, not sales rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2042 -> 1041 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.49 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 9857 -> 4860 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 21.14 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 1650 -> 1361 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.60 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -123,11 +123,14 @@ def retract_redelivered_files(spark: SparkSession, online: DataFrame, offline: D
 
 
 def _respelled_brands(rows: DataFrame) -> DataFrame:
-    """``brand, usual_brand`` for every spelling that is not the most frequent one of its name."""
-    names = (rows.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("n"))
-             .withColumn("key", spelling_key(F.col("brand"))))
-    usual = names.groupBy("key").agg(F.min_by("brand", F.struct(-F.col("n"), "brand")).alias("usual_brand"))
-    return names.join(usual, "key").where("brand != usual_brand").select("brand", "usual_brand")
+    """``brand, usual_brand`` for every spelling that is not the most frequent one of its name.
+
+    The rows are read once; all spellings of a name are then compared side by side.
+    """
+    names = rows.where(F.col("brand").isNotNull()).groupBy("brand").agg(F.count(F.lit(1)).alias("n"))
+    same_name = Window.partitionBy(spelling_key(F.col("brand")))
+    usual = F.min_by("brand", F.struct(-F.col("n"), "brand")).over(same_name)
+    return names.withColumn("usual_brand", usual).where("brand != usual_brand").select("brand", "usual_brand")
 
 
 def clean_sales_history(online: DataFrame, offline: DataFrame, target_dir: str) -> None:

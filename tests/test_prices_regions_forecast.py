@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from shelfshare import jobs
 from shelfshare.functions.weeks import is_canonical, repaired_week
+from shelfshare.operators import corrections
 from shelfshare.operators.corrections import clean_sales_history
 from shelfshare.operators.forecast import sales_forecast
 from shelfshare.operators.prices import channel_price_gap, promotion_prices
+from shelfshare.operators.quality import full_rows
 from shelfshare.operators.regions import region_gaps
 from shelfshare.operators.weeks import Periods
 from tests.test_corrections_and_trends import SPEC, feed, rows_of
@@ -75,6 +77,18 @@ def test_each_brand_takes_its_most_frequent_spelling(spark, scratch):
         [("online", "bad", "NORVANE"), ("online", None, "norvane "), ("offline", "bad", "NORVANE")], key=str)
 
 
+def test_spellings_are_counted_in_one_scan_of_each_feed(spark, scratch):
+    # Misspelt brand names are made up for the test.
+    feed(spark, [{"brand": b} for b in ("Norvane", "norvane", "norvane", "", " ", " ", None, None)]).write.parquet(f"{scratch}/online")
+    feed(spark, [{"brand": "ＮＯＲＶＡＮＥ"}, {"brand": "Other"}], False).write.parquet(f"{scratch}/offline")
+    rows = full_rows(spark.read.parquet(f"{scratch}/online"), "online").unionByName(
+        full_rows(spark.read.parquet(f"{scratch}/offline"), "offline"))
+    respelled = corrections._respelled_brands(rows)
+    assert rows_of(respelled) == sorted([("Norvane", "norvane"), ("ＮＯＲＶＡＮＥ", "norvane"), ("", " ")], key=str)
+    assert respelled._jdf.queryExecution().sparkPlan().toString().count("FileScan parquet") == 2
+    assert corrections._respelled_brands(rows.where("false")).collect() == []
+
+
 def labels(n):
     return [f"{25 + k // 52}W{k % 52 + 1:02d}" for k in range(n)]
 
