clean_sales_history: pass canonical week labels through the repair

Symptom: most of the job's CPU time went into repairing week labels that need no repair.
Evidence: writing the online feed took 54 task seconds; the plan folds every label and matches it against a pattern several times, once in the filter and again in the projection.
Fix: a label that is already canonical is returned after a single match; only the others are folded and taken apart.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2042 -> 1041 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 3.49 GB, longest task 50 -> 25 s, peak JVM execution memory of a task 67 -> 34 MB; at 6 GB of input CPU 9857 -> 4860 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 21.65 -> 21.14 GB, longest task 50 -> 30 s, peak JVM execution memory of a task 67 -> 34 MB; with hot keys, at 1 GB of input CPU 1650 -> 1361 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.68 -> 3.60 GB, longest task 41 -> 35 s, peak JVM execution memory of a task 67 -> 34 MB.

@@ -67,10 +67,14 @@ def is_canonical(week: Column | str) -> Column:
 
 
 def repaired_week(week: Column | str) -> Column:
-    """The canonical form of labels such as `` 2027w9`` or ``27-09`` (``27W09``); NULL for all that cannot be repaired."""
+    """The canonical form of labels such as `` 2027w9`` or ``27-09`` (``27W09``); NULL for all that cannot be repaired.
+
+    Most labels are canonical and pass after a single match; only the others are folded and taken apart.
+    """
     label = narrow(_as_col(week))
     number = F.lpad(F.regexp_extract(label, _REPAIRABLE_LABEL, 2), 2, "0")
-    return F.when(label.rlike(_REPAIRABLE_LABEL), F.concat(F.regexp_extract(label, _REPAIRABLE_LABEL, 1), F.lit("W"), number))
+    repaired = F.concat(F.regexp_extract(label, _REPAIRABLE_LABEL, 1), F.lit("W"), number)
+    return F.when(is_canonical(week), _as_col(week)).when(label.rlike(_REPAIRABLE_LABEL), repaired)
 
 
 def prior_year_week(week: Column | str, trim: bool = False) -> Column:

@@ -60,6 +60,13 @@ def test_labels_are_repaired_only_where_their_week_is_certain(spark):
     assert dict(labels.select("week", repaired_week("week")).collect()) == cases
 
 
+def test_canonical_labels_pass_the_repair_as_they_are(spark):
+    canonical = [f"{year:02d}W{week:02d}" for year in (0, 2, 20, 27, 99) for week in range(1, 54)]
+    repaired = spark.createDataFrame([(label,) for label in canonical], "week string").select("week", repaired_week("week").alias("repaired"))
+    assert repaired.where("week = repaired").count() == len(canonical)
+    assert "THEN week#" in repaired._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_each_brand_takes_its_most_frequent_spelling(spark, scratch):
     # Misspelt brand names are made up for the test.
     online = [{"brand": b, "week": w} for b, w in (
