@@ -80,6 +80,27 @@ def test_redelivery_needs_the_same_multiset(spark):
     assert got == {("online", 2, 1, 3), ("online", 6, 5, 2), ("online", 3, 5, 2)}
 
 
+def test_redeliveries_take_two_scans_of_each_feed(spark, scratch, monkeypatch):
+    # Batches and rows are made up for the test; 2 and 3 hold the same texts in other columns.
+    schema = ("batch_id bigint, week string, category string, brand string, model string, ec string, "
+              "region string, volume bigint, amount decimal(18,2), loaded_at timestamp")
+    online = [(b, "27W01", "AC", brand, model, None, None, None, None, None)
+              for b, brand, model in ((1, "A", None), (2, None, "A"), (3, "A", None), (None, "A", None))]
+    spark.createDataFrame(online, schema).write.parquet(f"{scratch}/online")
+    spark.createDataFrame([], schema).drop("ec").write.parquet(f"{scratch}/offline")
+    plans = []
+
+    def scans(df):
+        plan = df._jdf.queryExecution().sparkPlan().toString()
+        return sum("FileScan" in line and "volume#" in line for line in plan.splitlines())
+
+    stored = quality.stored
+    monkeypatch.setattr(quality, "stored", lambda df, name: plans.append(scans(df)) or stored(df, name))
+    found = quality.redelivered_files(spark.read.parquet(f"{scratch}/online"), spark.read.parquet(f"{scratch}/offline"))
+    assert [tuple(r) for r in found.collect()] == [("online", 3, 1, 1)]
+    assert sum(plans) + scans(found) == 2 * 2
+
+
 @pytest.mark.parametrize("data_dir", _dirs(), ids=os.path.basename)
 def test_approx_models_within_five_percent(spark, data_dir):
     sales = jobs.load_weekly_sources(spark, data_dir)
